@@ -92,7 +92,8 @@ def finish_metrics(mode: str, node_count: int, scale: int | None, row) -> tuple[
 
 
 def senders(state: DataFrame, salted: bool, keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (source, salt) with the share each of its links carries.
+    """One row per source (per (source, salt) when ``salted``) with the
+    share each of its links carries.
 
     A source whose links were split over ``fanout`` salts is repeated once per
     salt, so its links can be spread over several partitions."""
@@ -102,22 +103,24 @@ def senders(state: DataFrame, salted: bool, keys: tuple[str, ...] = ()) -> DataF
         (F.col("rank") / F.col("out_degree")).alias("share"),
         F.col("fanout"),
     )
-    if salted:
-        salt = F.explode(F.sequence(F.lit(0), F.col("fanout") - 1))
-    else:
-        salt = F.lit(0)
+    if not salted:
+        return out.select(*keys, "src", "share")
+    salt = F.explode(F.sequence(F.lit(0), F.col("fanout") - 1))
     return out.select(*keys, "src", "share", salt.alias("salt"))
 
 
-def inflow_partials(edges: DataFrame, sending: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per target, the rank received along its in-links.
+def inflow_partials(edges: DataFrame, sending: DataFrame, salted: bool, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per target, the rank received along its in-links (a link stored once
+    with ``weight`` copies carries ``weight`` shares).
 
     ``edges`` is pre-partitioned by (source, salt) and is never moved; the
     senders are shuffled to it and joined with a hash join built on them.
     The sum is partially aggregated before the shuffle by target, which
     absorbs targets with a very high in-degree."""
-    joined = edges.join(sending.hint("shuffle_hash"), [*keys, "src", "salt"])
-    return joined.groupBy(*keys, "dst").agg(F.sum("share").alias("inflow"))
+    on = [*keys, "src", "salt"] if salted else [*keys, "src"]
+    joined = edges.join(sending.hint("shuffle_hash"), on)
+    carried = F.when(F.col("weight") == 1, F.col("share")).otherwise(F.col("share") * F.col("weight"))
+    return joined.groupBy(*keys, "dst").agg(F.sum(carried).alias("inflow"))
 
 
 def advance(
@@ -134,12 +137,16 @@ def advance(
 
     Nodes and their received rank meet in one aggregation by id (a union of
     the node rows and the inflow rows), so no join on the node table is
-    needed.  ``params`` (grouped runs) holds per-group ``teleport``,
-    ``damping``, ``dangling_share`` and ``active``; inactive groups keep
-    their ranks.
+    needed.  ``params`` (grouped runs) holds per-group ``p_teleport``,
+    ``p_damping``, ``p_share`` (the dangling share) and ``p_active``;
+    inactive groups keep their ranks.
     """
-    sending = senders(state if params is None else state.join(F.broadcast(params.where("active").select(*keys)), list(keys)), salted, keys)
-    inflow = inflow_partials(edges, sending, keys)
+    if params is not None:
+        state_active = state.join(F.broadcast(params.where("p_active").select(*keys)), list(keys))
+    else:
+        state_active = state
+    sending = senders(state_active, salted, keys)
+    inflow = inflow_partials(edges, sending, salted, keys)
     node_rows = state.select(
         *keys, "id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout", F.lit(0.0).alias("inflow")
     )
@@ -170,9 +177,9 @@ def advance(
         new_rank = rank
     else:
         merged = merged.join(F.broadcast(params), list(keys))
-        rank = updated_rank(mode, F.col("inflow"), F.col("teleport"), F.col("damping"), F.col("dangling_share"))
-        new_rank = F.when(F.col("active"), rank).otherwise(F.col("old_rank"))
-        prev = F.when(F.col("active"), F.col("old_rank")).otherwise(F.col("old_prev"))
+        rank = updated_rank(mode, F.col("inflow"), F.col("p_teleport"), F.col("p_damping"), F.col("p_share"))
+        new_rank = F.when(F.col("p_active"), rank).otherwise(F.col("old_rank"))
+        prev = F.when(F.col("p_active"), F.col("old_rank")).otherwise(F.col("old_prev"))
     return merged.select(
         *keys,
         "id",

@@ -2,11 +2,11 @@
 
 A run prepares a graph once and then iterates on two frames:
 
-``edges`` (``src, salt, dst``)
-    every link occurrence used by the loop, hash-partitioned by
-    ``(src, salt)`` and checkpointed, so it is scanned in place every
-    iteration and never shuffled again.  Sources with more links than
-    ``fanout_chunk`` are split over several salts.
+``edges`` (``src, dst``, plus ``salt`` when some source is hot)
+    every link occurrence used by the loop, stored once as a bucketed
+    table in the checkpoint folder, so every iteration scans it in place and
+    only the per-node shares are shuffled to it.  Sources with more links
+    than ``fanout_chunk`` are split over several salts, each bucketed apart.
 ``state`` (``id, rank, prev_rank, is_dangling, out_degree, fanout``)
     one row per node, rewritten and checkpointed after every iteration.
 
@@ -34,7 +34,7 @@ from rankweave.operators.ranking import (
     literal_update,
     metric_columns,
 )
-from rankweave.session import cut, ensure_checkpoint_dir, partitions_for, shuffle_partitions
+from rankweave.session import bucketed, cut, ensure_checkpoint_dir, partitions_for, shuffle_partitions
 
 TRACE_SCHEMA = T.StructType(
     [
@@ -61,6 +61,23 @@ class RankOptions:
     links_per_partition: int = 4_000_000
     broadcast_rows: int = 1_000_000
     warn_growth: bool = True
+    relative_error: float | None = None
+
+    def stop_tolerance(self, node_count: int) -> float:
+        """The change below which a run stops.
+
+        With ``relative_error`` set (standard mode), the run iterates until
+        every rank is provably within that relative error of the exact
+        fixed point, with no cap on iterations: each exact rank is at least
+        ``(1-d)/N``, and after an iteration whose total (L1) change was
+        ``delta`` the remaining L1 error is at most ``d * delta / (1-d)``."""
+        if self.relative_error is None:
+            return self.tolerance
+        d = self.damping
+        return self.relative_error * (1 - d) ** 2 / (d * max(node_count, 1))
+
+    def iteration_cap(self) -> int:
+        return 10**9 if self.relative_error is not None else self.max_iter
 
     def __post_init__(self):
         if self.mode not in (COMPAT, STANDARD):
@@ -105,27 +122,25 @@ class PreparedGraph:
     trace_rows: list = field(default_factory=list)
     first_delta: float | None = None
     undeclared_targets: int = 0
+    saved: bool = False
 
 
 def _fanout(out_degree, chunk: int):
     return F.greatest(F.lit(1), F.ceil(out_degree / F.lit(float(chunk))).cast("int"))
 
 
-def _salted_edges(links: DataFrame, hot: DataFrame | None, hot_rows: int, opts: RankOptions, partitions: int) -> DataFrame:
-    """Partition link rows ``(src, dst, line_id, position)`` by
-    ``(src, salt)`` and checkpoint them.  ``hot`` lists sources with
-    ``fanout > 1``; it is broadcast only when its measured size allows."""
+def _salted_edges(pairs: DataFrame, hot: DataFrame | None, hot_rows: int, opts: RankOptions, partitions: int) -> DataFrame:
+    """Store weighted link rows ``(src, dst, weight)`` bucketed by ``src``
+    (by ``(src, salt)`` when there are hot sources, the salt spreading a hot
+    source's targets by hash).  ``hot`` lists sources with ``fanout > 1``;
+    it is broadcast only when its measured size allows."""
     if hot is not None and hot_rows > 0:
         side = F.broadcast(hot) if hot_rows <= opts.broadcast_rows else hot
-        links = links.join(side, links["src"] == side["hot_id"], "left")
-        salt = F.when(
-            F.col("hot_fanout") > 1,
-            F.pmod(F.xxhash64("line_id", "position", "dst"), F.col("hot_fanout")),
-        ).otherwise(F.lit(0))
-    else:
-        salt = F.lit(0)
-    edges = links.select("src", salt.cast("int").alias("salt"), "dst")
-    return cut(edges.repartition(partitions, "src", "salt"))
+        joined = pairs.join(side, pairs["src"] == side["hot_id"], "left")
+        salt = F.when(F.col("hot_fanout") > 1, F.pmod(F.xxhash64("dst"), F.col("hot_fanout"))).otherwise(F.lit(0))
+        rows = joined.select("src", salt.cast("int").alias("salt"), "dst", "weight")
+        return bucketed(rows, ["src", "salt"], partitions)
+    return bucketed(pairs.select("src", "dst", "weight"), ["src"], partitions)
 
 
 def _observe_and_cut(df: DataFrame, mode: str, scale, extra: list | None = None):
@@ -221,10 +236,19 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
         salt = F.when(
             F.col("hot_fanout") > 1, F.pmod(F.xxhash64("line_id", "position", "dst"), F.col("hot_fanout"))
         ).otherwise(F.lit(0))
-        edges = cut(links.select("src", salt.cast("int").alias("salt"), "dst").repartition(partitions, "src", "salt"))
+        if int(m["hot_sources"] or 0) > 0:
+            edges = bucketed(
+                links.select("src", salt.cast("int").alias("salt"), "dst", F.lit(1).cast("bigint").alias("weight")),
+                ["src", "salt"],
+                partitions,
+            )
+        else:
+            edges = bucketed(links.select("src", "dst", F.lit(1).cast("bigint").alias("weight")), ["src"], partitions)
     else:
-        links = adjacency.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst"))
-        edges = cut(links.select("src", F.lit(0).alias("salt"), "dst").repartition(partitions, "src", "salt"))
+        links = adjacency.select(
+            F.col("id").alias("src"), F.explode("neighbors").alias("dst"), F.lit(1).cast("bigint").alias("weight")
+        )
+        edges = bucketed(links, ["src"], partitions)
 
     state = stored.select("id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout")
     return PreparedGraph(
@@ -242,42 +266,55 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
     )
 
 
-def prepare_links(links: DataFrame, nodes: DataFrame | None, opts: RankOptions) -> PreparedGraph | None:
+def prepare_links(
+    links: DataFrame, nodes: DataFrame | None, opts: RankOptions, declared_only: bool = False
+) -> PreparedGraph | None:
     """Prepare a link table for ranking, one line per node.
 
     ``links`` holds one row per link occurrence (``src, dst``; repeats and
     self-links each count); ``nodes`` (``id``) may declare extra nodes.
-    Every endpoint is a node, ``N`` is the number of distinct nodes and a
-    node without links is dangling.  The state starts at ``1/N`` for every
-    node; the arithmetic (compat or standard) follows ``opts.mode``.
+    A node without links is dangling.  By default every endpoint is a node
+    and ``N`` is the number of distinct nodes, all starting at ``1/N``.  With
+    ``declared_only`` (compat reading of an export whose lines are
+    ``nodes``), ``N`` counts the declared nodes only, link targets without a
+    line start at 0 and links must come from declared nodes.  The
+    arithmetic (compat or standard) follows ``opts.mode``.
+
+    Repeated links are stored once with their multiplicity as ``weight``:
+    a multigraph with many copies of a link costs one edge row.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    ends = links.select(
+    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    ends = pairs.select(
         F.explode(
             F.array(
-                F.struct(F.col("src").alias("id"), F.lit(1).alias("deg")),
-                F.struct(F.col("dst").alias("id"), F.lit(0).alias("deg")),
+                F.struct(F.col("src").alias("id"), F.col("weight").alias("deg"), F.lit(0).alias("declared")),
+                F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("deg"), F.lit(0).alias("declared")),
             )
         ).alias("e")
-    ).select("e.id", "e.deg")
+    ).select("e.id", "e.deg", "e.declared")
     if nodes is not None:
-        ends = ends.unionByName(nodes.select("id", F.lit(0).alias("deg")))
-    degrees = ends.groupBy("id").agg(F.sum("deg").alias("out_degree"))
+        ends = ends.unionByName(nodes.select("id", F.lit(0).cast("bigint").alias("deg"), F.lit(1).alias("declared")))
+    degrees = ends.groupBy("id").agg(F.sum("deg").alias("out_degree"), F.max("declared").alias("declared"))
+    declared = (F.col("declared") > 0) if declared_only else F.lit(True)
     base = degrees.select(
         "id",
         (F.col("out_degree") == 0).alias("is_dangling"),
         F.col("out_degree").cast("int").alias("out_degree"),
         _fanout(F.col("out_degree"), opts.fanout_chunk).alias("fanout"),
+        declared.alias("declared"),
     )
     obs = Observation(f"nodes_{uuid.uuid4().hex[:8]}")
     base = cut(
         base.observe(
             obs,
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.when(F.col("is_dangling"), 1).otherwise(0)), F.lit(0)).alias("dangling"),
+            F.coalesce(F.sum(F.when(F.col("declared"), 1).otherwise(0)), F.lit(0)).alias("n"),
+            F.coalesce(F.sum(F.when(F.col("is_dangling") & F.col("declared"), 1).otherwise(0)), F.lit(0)).alias(
+                "dangling"
+            ),
             F.coalesce(F.sum(F.when(F.col("fanout") > 1, 1).otherwise(0)), F.lit(0)).alias("hot"),
-            F.coalesce(F.sum(F.col("out_degree").cast("long")), F.lit(0)).alias("links"),
+            F.count(F.lit(1)).alias("pairs_nodes"),
         )
     )
     counts = obs.get
@@ -293,20 +330,21 @@ def prepare_links(links: DataFrame, nodes: DataFrame | None, opts: RankOptions)
         scale = None
         d0 = dangling * r0
     state = base.select(
-        "id", F.lit(r0).alias("rank"), F.lit(None).cast("double").alias("prev_rank"), "is_dangling", "out_degree", "fanout"
+        "id",
+        F.when(F.col("declared"), F.lit(r0)).otherwise(F.lit(0.0)).alias("rank"),
+        F.lit(None).cast("double").alias("prev_rank"),
+        "is_dangling",
+        "out_degree",
+        "fanout",
     )
     hot_rows = int(counts["hot"])
     hot = None
     if hot_rows:
         hot = base.where(F.col("fanout") > 1).select(F.col("id").alias("hot_id"), F.col("fanout").alias("hot_fanout"))
-    partitions = partitions_for(int(counts["links"]), opts.links_per_partition, shuffle_partitions(spark))
-    link_rows = links.select(
-        "src",
-        "dst",
-        (F.col("line_id") if "line_id" in links.columns else F.monotonically_increasing_id()).alias("line_id"),
-        (F.col("position") if "position" in links.columns else F.lit(0)).alias("position"),
-    )
-    edges = _salted_edges(link_rows, hot, hot_rows, opts, partitions)
+    pair_rows = cut(pairs)
+    n_pairs = pair_rows.count()
+    partitions = partitions_for(int(n_pairs), opts.links_per_partition, shuffle_partitions(spark))
+    edges = _salted_edges(pair_rows, hot, hot_rows, opts, partitions)
     return PreparedGraph(
         mode=opts.mode,
         node_count=n,
@@ -331,20 +369,21 @@ def iterate(graph: PreparedGraph, opts: RankOptions, on_iteration=None) -> RankR
     iteration = graph.iteration
     d = graph.dangling_mass
     n, scale, mode = graph.node_count, graph.scale, graph.mode
-    if iteration >= 1 and on_iteration is not None and graph.trace_rows and graph.trace_rows[-1][0] == iteration:
+    tolerance, cap = opts.stop_tolerance(n), opts.iteration_cap()
+    if iteration >= 1 and on_iteration is not None and not graph.saved:
         on_iteration(iteration, state, trace)
-    stop = iteration >= 1 and trace and (trace[-1][4] < opts.tolerance or iteration >= opts.max_iter)
+    stop = iteration >= 1 and bool(trace) and (trace[-1][4] < tolerance or iteration >= cap)
     while not stop:
         iteration += 1
         k = StepConstants.for_mode(mode, opts.damping, n, d)
         new_state = advance(state, graph.edges, mode, graph.salted, k)
         state, m = _observe_and_cut(new_state, mode, scale)
         delta, mass, next_d = finish_metrics(mode, n, scale, m)
-        trace.append((iteration, n, scale, d, delta, mass, opts.tolerance))
+        trace.append((iteration, n, scale, d, delta, mass, tolerance))
         d = next_d
         if on_iteration is not None:
             on_iteration(iteration, state, trace)
-        stop = delta < opts.tolerance or iteration >= opts.max_iter
+        stop = delta < tolerance or iteration >= cap
     trace_df = spark.createDataFrame(trace, TRACE_SCHEMA)
     ranks = state.select("id", "rank", "prev_rank", "is_dangling")
     return RankResult(ranks, trace_df, iteration, n, scale, trace)

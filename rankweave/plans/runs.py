@@ -76,6 +76,7 @@ def _resume(graph: PreparedGraph, folder: str, opts: RankOptions) -> PreparedGra
         iteration=snap.iteration,
         dangling_mass=next_d,
         trace_rows=trace_rows,
+        saved=True,
     )
 
 
@@ -129,13 +130,15 @@ def rank_links(
     options: RankOptions | None = None,
     snapshot_dir: str | None = None,
     resume: bool = False,
+    declared_only: bool = False,
 ) -> RankResult:
     """Rank a link table (``src, dst``; one row per link occurrence), one
     line per node.  Every endpoint is a node; ``nodes`` (``id``) may add
     nodes without links.  Standard arithmetic unless ``options`` asks for
-    compat."""
+    compat; ``declared_only`` counts only ``nodes`` in ``N`` (see
+    :func:`~rankweave.plans.ranker.prepare_links`)."""
     opts = options or RankOptions(mode=STANDARD)
-    graph = prepare_links(links, nodes, opts)
+    graph = prepare_links(links, nodes, opts, declared_only=declared_only)
     if graph is None:
         return empty_result(links.sparkSession, STANDARD)
     if resume:

@@ -15,8 +15,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from the SparkContext or from ``spark.checkpoint.dir``;
     iteration state is cut there so that losing an executor never forces a
-    recomputation from the start.  No local fallback is invented: a job
-    without a shared checkpoint folder fails early with a clear message.
+    recomputation from the start.  On a cluster a job without a shared
+    checkpoint folder fails early with a clear message; only a local-mode
+    session, where every task runs on one machine, gets a fresh folder of
+    its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,9 +26,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"no checkpoint folder: set {CHECKPOINT_CONF} to a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"no checkpoint folder: set {CHECKPOINT_CONF} to a folder shared by the cluster")
+        # A single-machine session: its own scratch folder is shared by all tasks.
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="rankweave-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -60,3 +65,38 @@ def maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
     """Broadcast hint for a side whose row count was measured to be at most
     ``limit``; otherwise the plain frame (Spark then shuffles both sides)."""
     return F.broadcast(df) if rows <= limit else df
+
+
+def bucketed(df: DataFrame, cols: list[str], buckets: int, label: str = "links") -> DataFrame:
+    """Store ``df`` as a bucketed parquet table in the checkpoint folder and
+    read it back.
+
+    Scans of the table report hash partitioning on ``cols``, so joins on
+    those columns shuffle only the other side: the table itself is written
+    once and never moved again.  Falls back to a reliable checkpoint when
+    the session catalog cannot register tables."""
+    import uuid
+
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    tag = uuid.uuid4().hex
+    name = f"rankweave_{label}_{tag}"
+    try:
+        (
+            df.repartition(buckets, *cols)
+            .write.bucketBy(buckets, *cols)
+            .option("path", f"{root}/{name}")
+            .saveAsTable(name)
+        )
+    except Exception:  # catalogs without table support
+        return cut(df.repartition(buckets, *cols))
+    return spark.table(name)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A fresh folder name inside the checkpoint folder for outputs a job
+    writes and reads back within the same run."""
+    import uuid
+
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/rankweave-{label}-{uuid.uuid4().hex}"
