@@ -285,7 +285,13 @@ def prepare_links(
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    pair_obs = Observation(f"pairs_{uuid.uuid4().hex[:8]}")
+    pairs = cut(
+        links.groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("weight"))
+        .observe(pair_obs, F.count(F.lit(1)).alias("pairs"))
+    )
+    n_pairs = int(pair_obs.get["pairs"])
     ends = pairs.select(
         F.explode(
             F.array(
@@ -341,10 +347,8 @@ def prepare_links(
     hot = None
     if hot_rows:
         hot = base.where(F.col("fanout") > 1).select(F.col("id").alias("hot_id"), F.col("fanout").alias("hot_fanout"))
-    pair_rows = cut(pairs)
-    n_pairs = pair_rows.count()
-    partitions = partitions_for(int(n_pairs), opts.links_per_partition, shuffle_partitions(spark))
-    edges = _salted_edges(pair_rows, hot, hot_rows, opts, partitions)
+    partitions = partitions_for(n_pairs, opts.links_per_partition, shuffle_partitions(spark))
+    edges = _salted_edges(pairs, hot, hot_rows, opts, partitions)
     return PreparedGraph(
         mode=opts.mode,
         node_count=n,
