@@ -27,7 +27,11 @@ def parse_line(line: str) -> tuple[str, list[str], bool]:
 def compat_rank(lines: list[str], damping=0.85, tolerance=0.01, max_iter=10):
     """Returns ``(ranks, trace)``; trace rows are (iteration, dangling_mass,
     delta, total_mass)."""
-    parsed = [parse_line(x) for x in lines]
+    return compat_rank_parsed([parse_line(x) for x in lines], damping, tolerance, max_iter)
+
+
+def compat_rank_parsed(parsed, damping=0.85, tolerance=0.01, max_iter=10):
+    """Compat ranks of parsed lines ``(id, neighbours, is_dangling)``."""
     n = len(parsed)
     if n == 0:
         return {}, []
