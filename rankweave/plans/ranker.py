@@ -62,6 +62,7 @@ class RankOptions:
     broadcast_rows: int = 1_000_000
     warn_growth: bool = True
     relative_error: float | None = None
+    encode_ids_above: int = 20_000_000
 
     def stop_tolerance(self, node_count: int) -> float:
         """The change below which a run stops.
@@ -123,6 +124,36 @@ class PreparedGraph:
     first_delta: float | None = None
     undeclared_targets: int = 0
     saved: bool = False
+    dictionary: DataFrame | None = None
+
+
+def node_dictionary(nodes: DataFrame) -> DataFrame:
+    """``id, vid``: a dense long number for every node id, materialised so
+    the numbering never changes when a partition is recomputed."""
+    return cut(nodes.select("id").withColumn("vid", F.monotonically_increasing_id()))
+
+
+def encode_ends(links: DataFrame, dictionary: DataFrame, extra: list[str]) -> DataFrame:
+    """Replace the ``src`` and ``dst`` ids of link rows by their numbers."""
+    by_src = dictionary.select(F.col("id").alias("src"), F.col("vid").alias("src_vid"))
+    by_dst = dictionary.select(F.col("id").alias("dst"), F.col("vid").alias("dst_vid"))
+    joined = links.join(by_src, "src").join(by_dst, "dst")
+    return joined.select(F.col("src_vid").alias("src"), F.col("dst_vid").alias("dst"), *extra)
+
+
+def encode_state(state: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Number the ``id`` column of a state frame."""
+    cols = [c for c in state.columns if c != "id"]
+    return state.join(dictionary, "id").select(F.col("vid").alias("id"), *cols)
+
+
+def decode_state(state: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """Give a numbered state frame its text ids back."""
+    if dictionary is None:
+        return state
+    cols = [c for c in state.columns if c != "id"]
+    named = dictionary.select(F.col("vid").alias("id"), F.col("id").alias("_name"))
+    return state.join(named, "id").select(F.col("_name").alias("id"), *cols)
 
 
 def _fanout(out_degree, chunk: int):
@@ -218,7 +249,9 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
 
     # Links of the loop: only each id's last line sends from iteration 2 on.
     special_rows = int(m["multi_line_ids"] or 0) + int(m["hot_sources"] or 0)
-    partitions = partitions_for(int(m["loop_links"] or 0), opts.links_per_partition, shuffle_partitions(spark))
+    loop_links = int(m["loop_links"] or 0)
+    partitions = partitions_for(loop_links, opts.links_per_partition, shuffle_partitions(spark))
+    salted = int(m["hot_sources"] or 0) > 0
     if special_rows:
         special = stored.where((F.col("n_lines") > 1) | (F.col("fanout") > 1)).select(
             F.col("id").alias("hot_id"), F.col("last_line_id"), F.col("fanout").alias("hot_fanout")
@@ -227,7 +260,7 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
         kept = adjacency.join(side, adjacency["id"] == side["hot_id"], "left").where(
             F.col("last_line_id").isNull() | (F.col("line_id") == F.col("last_line_id"))
         )
-        links = kept.select(
+        exploded = kept.select(
             "line_id",
             F.col("id").alias("src"),
             F.posexplode("neighbors").alias("position", "dst"),
@@ -236,33 +269,35 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
         salt = F.when(
             F.col("hot_fanout") > 1, F.pmod(F.xxhash64("line_id", "position", "dst"), F.col("hot_fanout"))
         ).otherwise(F.lit(0))
-        if int(m["hot_sources"] or 0) > 0:
-            edges = bucketed(
-                links.select("src", salt.cast("int").alias("salt"), "dst", F.lit(1).cast("bigint").alias("weight")),
-                ["src", "salt"],
-                partitions,
-            )
-        else:
-            edges = bucketed(links.select("src", "dst", F.lit(1).cast("bigint").alias("weight")), ["src"], partitions)
+        links = exploded.select("src", "dst", salt.cast("int").alias("salt"))
     else:
-        links = adjacency.select(
-            F.col("id").alias("src"), F.explode("neighbors").alias("dst"), F.lit(1).cast("bigint").alias("weight")
-        )
-        edges = bucketed(links, ["src"], partitions)
-
+        links = adjacency.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst"), F.lit(0).alias("salt"))
+    links = links.withColumn("weight", F.lit(1).cast("bigint"))
     state = stored.select("id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout")
+    dictionary = None
+    if loop_links >= opts.encode_ids_above:
+        dictionary = node_dictionary(stored)
+        state = cut(encode_state(state, dictionary))
+        links = encode_ends(links, dictionary, ["salt", "weight"])
+    if salted:
+        edges = bucketed(links.select("src", "salt", "dst", "weight"), ["src", "salt"], partitions)
+    else:
+        edges = bucketed(links.select("src", "dst", "weight"), ["src"], partitions)
+
+
     return PreparedGraph(
         mode=COMPAT,
         node_count=n,
         scale=scale,
         edges=edges,
-        salted=int(m["hot_sources"] or 0) > 0,
+        salted=salted,
         state=state,
         iteration=1,
         dangling_mass=next_d,
         trace_rows=trace,
         first_delta=delta,
         undeclared_targets=int(m["undeclared"] or 0),
+        dictionary=dictionary,
     )
 
 
@@ -343,6 +378,12 @@ def prepare_links(
         "out_degree",
         "fanout",
     )
+    dictionary = None
+    if n_pairs >= opts.encode_ids_above:
+        dictionary = node_dictionary(base)
+        base = cut(encode_state(base, dictionary))
+        state = encode_state(state, dictionary)
+        pairs = encode_ends(pairs, dictionary, ["weight"])
     hot_rows = int(counts["hot"])
     hot = None
     if hot_rows:
@@ -358,6 +399,7 @@ def prepare_links(
         state=state,
         iteration=0,
         dangling_mass=float(d0),
+        dictionary=dictionary,
     )
 
 
@@ -374,8 +416,9 @@ def iterate(graph: PreparedGraph, opts: RankOptions, on_iteration=None) -> RankR
     d = graph.dangling_mass
     n, scale, mode = graph.node_count, graph.scale, graph.mode
     tolerance, cap = opts.stop_tolerance(n), opts.iteration_cap()
+    names = graph.dictionary
     if iteration >= 1 and on_iteration is not None and not graph.saved:
-        on_iteration(iteration, state, trace)
+        on_iteration(iteration, decode_state(state, names), trace)
     stop = iteration >= 1 and bool(trace) and (trace[-1][4] < tolerance or iteration >= cap)
     while not stop:
         iteration += 1
@@ -386,10 +429,10 @@ def iterate(graph: PreparedGraph, opts: RankOptions, on_iteration=None) -> RankR
         trace.append((iteration, n, scale, d, delta, mass, tolerance))
         d = next_d
         if on_iteration is not None:
-            on_iteration(iteration, state, trace)
+            on_iteration(iteration, decode_state(state, names), trace)
         stop = delta < tolerance or iteration >= cap
     trace_df = spark.createDataFrame(trace, TRACE_SCHEMA)
-    ranks = state.select("id", "rank", "prev_rank", "is_dangling")
+    ranks = decode_state(state.select("id", "rank", "prev_rank", "is_dangling"), names)
     return RankResult(ranks, trace_df, iteration, n, scale, trace)
 
 

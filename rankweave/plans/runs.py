@@ -15,6 +15,7 @@ from rankweave.plans.ranker import (
     RankOptions,
     RankResult,
     empty_result,
+    encode_state,
     iterate,
     prepare_compat,
     prepare_links,
@@ -59,6 +60,8 @@ def _resume(graph: PreparedGraph, folder: str, opts: RankOptions) -> PreparedGra
     if snap.mode != opts.mode:
         raise ValueError(f"snapshot was taken in {snap.mode} mode, not {opts.mode}")
     state = snap.ranks.select("id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout")
+    if graph.dictionary is not None:
+        state = encode_state(state, graph.dictionary)
     from rankweave.operators.ranking import metric_columns, finish_metrics
 
     m = state.agg(*metric_columns(opts.mode, snap.scale)).first()
