@@ -60,30 +60,27 @@ def is_quarantined(issues: Column) -> Column:
     return F.arrays_overlap(issues, F.array(*[F.lit(i) for i in QUARANTINE_ISSUES]))
 
 
-def _with_duplicate_flag(lines: DataFrame, line_col: str, broadcast_rows: int) -> DataFrame:
-    """Add ``dup`` to every line: another non-blank line has the same id."""
+def _with_duplicate_flag(lines: DataFrame, line_col: str) -> DataFrame:
+    """Add ``dup`` to every line: another non-blank line has the same id.
+
+    Non-blank lines are counted per id (partially aggregated, so an id
+    repeated on many lines costs one row per map partition) and the counts
+    are joined back; a blank line (id ``''``) is a duplicate when any
+    non-blank line has the id ``''``."""
     text = strip_trailing_cr(F.col(line_col))
     node_id, _ = split_first_tab(text)
     keyed = lines.select("*", node_id.alias("_id"), (text != "").alias("_nonblank"))
     per_id = keyed.where("_nonblank").groupBy("_id").agg(F.count(F.lit(1)).alias("_n"))
-    # ids with at least one non-blank line; usually a small share is repeated
-    repeated = per_id.where("_n > 1").select("_id", "_n")
-    singles = per_id.where("_n = 1").select("_id", "_n")
-    # blank lines are duplicates when any non-blank line shares their id ('')
-    blank_ids = per_id.where(F.col("_id") == "").select(F.col("_n").alias("_blank_n"))
-    n_repeated = repeated.limit(broadcast_rows + 1).count()
-    side = F.broadcast(repeated) if n_repeated <= broadcast_rows else repeated
-    out = keyed.join(side, "_id", "left")
-    blank_n = blank_ids.first()
-    blank_has_peer = blank_n is not None and int(blank_n["_blank_n"]) >= 1
-    dup = F.when(F.col("_nonblank"), F.col("_n").isNotNull()).otherwise(F.lit(blank_has_peer))
+    out = keyed.join(per_id, "_id", "left")
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    dup = F.when(F.col("_nonblank"), n > 1).otherwise(n >= 1)
     return out.select(*lines.columns, dup.alias("dup"))
 
 
-def validate_lines(lines: DataFrame, line_col: str = "line", broadcast_rows: int = 1_000_000) -> DataFrame:
-    """``line_id, issues, quarantined`` for every raw line, ``issues`` being
-    the array of issue names (``duplicate_id`` included)."""
-    flagged = _with_duplicate_flag(lines.select("line_id", line_col), line_col, broadcast_rows)
+def validate_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``line_id, line, issues, quarantined`` for every raw line, ``issues``
+    being the array of issue names (``duplicate_id`` included)."""
+    flagged = _with_duplicate_flag(lines.select("line_id", line_col), line_col)
     issues = F.concat(
         line_issues(F.col(line_col)),
         F.when(F.col("dup"), F.array(F.lit("duplicate_id"))).otherwise(F.array().cast("array<string>")),

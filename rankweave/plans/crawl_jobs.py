@@ -118,6 +118,42 @@ def ranks_per_crawl(spark: SparkSession, tables: str, crawl_ids: list[int] | Non
     return result.ranks.select("crawl_id", "id", "rank")
 
 
+def write_crawl_ranks(ranks: DataFrame, folder: str, run_id: str | None = None) -> str:
+    """Write per-crawl ranks (``crawl_id, id, rank``) partitioned by crawl,
+    as a new version of each crawl present in ``ranks``.
+
+    Every write lands in ``crawl_id=<c>/version=<run>/`` and nothing is
+    deleted: :func:`read_crawl_ranks` returns, per crawl, only the latest
+    version, so recomputed crawls replace their earlier ranks and the other
+    crawls keep theirs.  Returns the version written."""
+    import time
+    import uuid
+
+    version = run_id or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    ranks.select("crawl_id", "id", "rank").withColumn("version", F.lit(version)).write.mode("append").partitionBy(
+        "crawl_id", "version"
+    ).parquet(folder)
+    return version
+
+
+def read_crawl_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest written ranks of every crawl: ``crawl_id, id, rank``."""
+    stored = spark.read.parquet(folder)
+    # one row per (crawl, version): bounded by the writes made
+    latest = stored.select("crawl_id", "version").distinct().groupBy("crawl_id").agg(F.max("version").alias("version"))
+    return stored.join(F.broadcast(latest), ["crawl_id", "version"]).select("crawl_id", "id", "rank")
+
+
+def ranks_per_crawl_stored(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank every crawl, write the ranks partitioned by crawl into a fresh
+    folder and read the stored ranks back: ``crawl_id, id, rank``."""
+    from rankweave.session import scratch_folder
+
+    folder = scratch_folder(spark, "crawl-ranks")
+    write_crawl_ranks(ranks_per_crawl(spark, tables), folder)
+    return read_crawl_ranks(spark, folder)
+
+
 def rank_change(spark: SparkSession, tables: str) -> DataFrame:
     """How each page's rank moved between the two latest crawls:
     ``id, rank_before, rank_after, change``."""
