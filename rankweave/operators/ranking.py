@@ -131,17 +131,22 @@ def advance(
     constants: StepConstants | None = None,
     keys: tuple[str, ...] = (),
     params: DataFrame | None = None,
+    group_constants: dict | None = None,
 ) -> DataFrame:
     """One synchronous iteration: the new state, with ``prev_rank`` holding
     the rank before it.
 
     Nodes and their received rank meet in one aggregation by id (a union of
     the node rows and the inflow rows), so no join on the node table is
-    needed.  ``params`` (grouped runs) holds per-group ``p_teleport``,
-    ``p_damping``, ``p_share`` (the dangling share) and ``p_active``;
-    inactive groups keep their ranks.
+    needed.  Grouped runs pass per-group constants either as ``params``, a
+    small frame with ``p_teleport``, ``p_damping``, ``p_share`` (the
+    dangling share) and ``p_active`` per group, or as ``group_constants``,
+    the same four as column expressions; inactive groups keep their ranks.
     """
-    if params is not None:
+    if group_constants is not None:
+        active = group_constants["active"]
+        state_active = state if group_constants.get("all_active") else state.where(active)
+    elif params is not None:
         state_active = state.join(F.broadcast(params.where("p_active").select(*keys)), list(keys))
     else:
         state_active = state
@@ -171,7 +176,12 @@ def advance(
     )
     # Targets are always nodes of the state, so every merged row has a node.
     merged = merged.where(F.col("old_rank").isNotNull())
-    if params is None:
+    if group_constants is not None:
+        g = group_constants
+        rank = updated_rank(mode, F.col("inflow"), g["teleport"], g["damping"], g["share"])
+        new_rank = F.when(g["active"], rank).otherwise(F.col("old_rank"))
+        prev = F.when(g["active"], F.col("old_rank")).otherwise(F.col("old_prev"))
+    elif params is None:
         rank = literal_update(mode, F.col("inflow"), constants)
         prev = F.col("old_rank")
         new_rank = rank
