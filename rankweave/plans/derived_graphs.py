@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.functions.urls import scheme_host_prefix
+from rankweave.operators.sequences import following_value
 from rankweave.operators.ranking import COMPAT, STANDARD
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import rank_links
+from rankweave.session import shuffle_partitions
 from rankweave.sources.ranking_text import order_by_rank
 from rankweave.sources.tables import read_table
 
@@ -64,8 +66,9 @@ def part_links(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     rows = lineitem.where(
         F.col("l_orderkey").isNotNull() & F.col("l_linenumber").isNotNull() & F.col("l_partkey").isNotNull()
     )
-    in_order = Window.partitionBy("l_orderkey").orderBy("l_linenumber", "l_partkey", "l_quantity")
-    nxt = rows.select("l_partkey", "l_quantity", F.lead("l_partkey").over(in_order).alias("nxt"))
+    nxt = following_value(
+        rows, "l_orderkey", ["l_linenumber", "l_partkey", "l_quantity"], "l_partkey", shuffle_partitions(spark)
+    ).withColumnRenamed("next_value", "nxt")
     links = nxt.where(F.col("nxt").isNotNull() & (F.col("l_quantity") <= SMALL_QUANTITY)).select(
         F.col("l_partkey").cast("string").alias("src"), F.col("nxt").cast("string").alias("dst")
     )
@@ -113,8 +116,10 @@ def click_links(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]
         .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isNotNull())
         .dropDuplicates()
     )
-    in_time = Window.partitionBy("user_id").orderBy("ts", "event_id", "event_type")
-    steps = events.select(F.col("event_type").alias("src"), F.lead("event_type").over(in_time).alias("dst"))
+    steps = following_value(
+        events.select("user_id", "ts", "event_id", "event_type"), "user_id", ["ts", "event_id", "event_type"],
+        "event_type", shuffle_partitions(spark),
+    ).select(F.col("event_type").alias("src"), F.col("next_value").alias("dst"))
     links = steps.where(F.col("dst").isNotNull())
     nodes = events.select(F.col("event_type").alias("id")).distinct()
     return links, nodes
