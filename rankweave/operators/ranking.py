@@ -17,6 +17,7 @@ the rank flowing into ``v`` along its in-links (each link occurrence carries
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,36 +92,22 @@ def finish_metrics(mode: str, node_count: int, scale: int | None, row) -> tuple[
     return float(row["delta_sum"]), float(row["mass_sum"]), float(row["dangling_sum"])
 
 
-def senders(state: DataFrame, salted: bool, keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per source (per (source, salt) when ``salted``) with the
-    share each of its links carries.
+def sql_literal(value) -> str:
+    """A SQL literal that reads back as exactly ``value``."""
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    if isinstance(value, int):
+        return f"CAST({value} AS BIGINT)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    A source whose links were split over ``fanout`` salts is repeated once per
-    salt, so its links can be spread over several partitions."""
-    out = state.where(F.col("out_degree") > 0).select(
-        *keys,
-        F.col("id").alias("src"),
-        (F.col("rank") / F.col("out_degree")).alias("share"),
-        F.col("fanout"),
-    )
-    if not salted:
-        return out.select(*keys, "src", "share")
-    salt = F.explode(F.sequence(F.lit(0), F.col("fanout") - 1))
-    return out.select(*keys, "src", "share", salt.alias("salt"))
-
-
-def inflow_partials(edges: DataFrame, sending: DataFrame, salted: bool, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per target, the rank received along its in-links (a link stored once
-    with ``weight`` copies carries ``weight`` shares).
 
-    ``edges`` is pre-partitioned by (source, salt) and is never moved; the
-    senders are shuffled to it and joined with a hash join built on them.
-    The sum is partially aggregated before the shuffle by target, which
-    absorbs targets with a very high in-degree."""
-    on = [*keys, "src", "salt"] if salted else [*keys, "src"]
-    joined = edges.join(sending.hint("shuffle_hash"), on)
-    carried = F.when(F.col("weight") == 1, F.col("share")).otherwise(F.col("share") * F.col("weight"))
-    return joined.groupBy(*keys, "dst").agg(F.sum(carried).alias("inflow"))
+def update_sql(mode: str, inflow: str, teleport: str, damping: str, share: str) -> str:
+    """SQL form of :func:`updated_rank`, with the same brackets."""
+    if mode == COMPAT:
+        return f"{teleport} + {damping} * ({share} + {damping} * {inflow})"
+    return f"{teleport} + {damping} * ({share} + {inflow})"
 
 
 def advance(
@@ -136,66 +123,85 @@ def advance(
     """One synchronous iteration: the new state, with ``prev_rank`` holding
     the rank before it.
 
-    Nodes and their received rank meet in one aggregation by id (a union of
-    the node rows and the inflow rows), so no join on the node table is
-    needed.  Grouped runs pass per-group constants either as ``params``, a
-    small frame with ``p_teleport``, ``p_damping``, ``p_share`` (the
-    dangling share) and ``p_active`` per group, or as ``group_constants``,
-    the same four as column expressions; inactive groups keep their ranks.
+    1. Every node with links sends ``rank / out_degree`` per link; a node
+       whose links were split over ``fanout`` salts is repeated once per
+       salt.  These shares are shuffled to the link table, which is
+       bucketed by source and never moves, and joined with a hash join
+       built on the shares.
+    2. The received rank is summed per target, partially aggregated before
+       the shuffle, so a hub target costs one row per map partition.
+    3. Node rows and received rank meet in one union-aggregation by id (no
+       join on the node table), and the update is applied.
+
+    The step is one SQL statement over temporary views, analysed once.
+    Grouped runs pass per-group constants either as ``group_constants``
+    (SQL expressions for ``teleport``, ``damping``, ``share``, ``active``)
+    or as ``params``, a small frame with ``p_teleport``, ``p_damping``,
+    ``p_share`` and ``p_active`` per group; inactive groups keep their
+    ranks and send nothing.
     """
+    spark = state.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    st, ed, pv = f"rankweave_state_{tag}", f"rankweave_links_{tag}", f"rankweave_params_{tag}"
+    state.createOrReplaceTempView(st)
+    edges.createOrReplaceTempView(ed)
+    views = [st, ed]
+    q = [f"`{c}`" for c in keys]
+    kcols = "".join(f"{c}, " for c in q)
+    ekeys = "".join(f"e.{c}, " for c in q)
+    join_on = " AND ".join([f"e.{c} = s.{c}" for c in q] + ["e.src = s.src"] + (["e.salt = s.salt"] if salted else []))
+    salt = ", explode(sequence(0, fanout - 1)) AS salt" if salted else ""
+    params_join = ""
     if group_constants is not None:
-        active = group_constants["active"]
-        state_active = state if group_constants.get("all_active") else state.where(active)
+        g = group_constants
+        teleport, damping, share, active = g["teleport"], g["damping"], g["share"], g["active"]
+        sending_filter = "" if g.get("all_active") else f" AND {active}"
     elif params is not None:
-        state_active = state.join(F.broadcast(params.where("p_active").select(*keys)), list(keys))
+        params.createOrReplaceTempView(pv)
+        views.append(pv)
+        teleport, damping, share, active = "p.p_teleport", "p.p_damping", "p.p_share", "p.p_active"
+        using = ", ".join(q)
+        params_join = f"JOIN (SELECT /*+ BROADCAST({pv}) */ * FROM {pv}) p USING ({using})"
+        sending_filter = f" AND ({', '.join(q)}) IN (SELECT {', '.join(q)} FROM {pv} WHERE p_active)"
     else:
-        state_active = state
-    sending = senders(state_active, salted, keys)
-    inflow = inflow_partials(edges, sending, salted, keys)
-    node_rows = state.select(
-        *keys, "id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout", F.lit(0.0).alias("inflow")
-    )
-    null = F.lit(None)
-    in_rows = inflow.select(
-        *keys,
-        F.col("dst").alias("id"),
-        null.cast("double").alias("rank"),
-        null.cast("double").alias("prev_rank"),
-        null.cast("boolean").alias("is_dangling"),
-        null.cast("int").alias("out_degree"),
-        null.cast("int").alias("fanout"),
-        F.col("inflow"),
-    )
-    merged = node_rows.unionByName(in_rows).groupBy(*keys, "id").agg(
-        F.max("rank").alias("old_rank"),
-        F.max("prev_rank").alias("old_prev"),
-        F.max("is_dangling").alias("is_dangling"),
-        F.max("out_degree").alias("out_degree"),
-        F.max("fanout").alias("fanout"),
-        F.sum("inflow").alias("inflow"),
-    )
-    # Targets are always nodes of the state, so every merged row has a node.
-    merged = merged.where(F.col("old_rank").isNotNull())
-    if group_constants is not None:
-        g = group_constants
-        rank = updated_rank(mode, F.col("inflow"), g["teleport"], g["damping"], g["share"])
-        new_rank = F.when(g["active"], rank).otherwise(F.col("old_rank"))
-        prev = F.when(g["active"], F.col("old_rank")).otherwise(F.col("old_prev"))
-    elif params is None:
-        rank = literal_update(mode, F.col("inflow"), constants)
-        prev = F.col("old_rank")
-        new_rank = rank
+        teleport, damping, share = (sql_literal(constants.teleport), sql_literal(constants.damping),
+                                    sql_literal(constants.dangling_share))
+        active, sending_filter = None, ""
+    rank = update_sql(mode, "m.inflow", teleport, damping, share)
+    if active is None:
+        new_rank, prev = rank, "m.old_rank"
     else:
-        merged = merged.join(F.broadcast(params), list(keys))
-        rank = updated_rank(mode, F.col("inflow"), F.col("p_teleport"), F.col("p_damping"), F.col("p_share"))
-        new_rank = F.when(F.col("p_active"), rank).otherwise(F.col("old_rank"))
-        prev = F.when(F.col("p_active"), F.col("old_rank")).otherwise(F.col("old_prev"))
-    return merged.select(
-        *keys,
-        "id",
-        new_rank.alias("rank"),
-        prev.alias("prev_rank"),
-        "is_dangling",
-        "out_degree",
-        "fanout",
+        new_rank = f"CASE WHEN {active} THEN {rank} ELSE m.old_rank END"
+        prev = f"CASE WHEN {active} THEN m.old_rank ELSE m.old_prev END"
+    mkeys = "".join(f"m.{c}, " for c in q)
+    text = f"""
+    WITH s AS (
+        SELECT {kcols}id AS src, rank / out_degree AS share{salt}
+        FROM {st}
+        WHERE out_degree > 0{sending_filter}
+    ), inflow AS (
+        SELECT /*+ SHUFFLE_HASH(s) */ {ekeys}e.dst AS id,
+               sum(CASE WHEN e.weight = 1 THEN s.share ELSE s.share * e.weight END) AS inflow
+        FROM {ed} e JOIN s ON {join_on}
+        GROUP BY {ekeys}e.dst
+    ), m AS (
+        SELECT {kcols}id, max(rank) AS old_rank, max(prev_rank) AS old_prev, max(is_dangling) AS is_dangling,
+               max(out_degree) AS out_degree, max(fanout) AS fanout, sum(inflow) AS inflow
+        FROM (
+            SELECT {kcols}id, rank, prev_rank, is_dangling, out_degree, fanout, CAST(0.0 AS DOUBLE) AS inflow
+            FROM {st}
+            UNION ALL
+            SELECT {kcols}id, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS BOOLEAN),
+                   CAST(NULL AS INT), CAST(NULL AS INT), inflow
+            FROM inflow
+        ) u
+        GROUP BY {kcols}id
     )
+    SELECT {mkeys}m.id, {new_rank} AS rank, {prev} AS prev_rank, m.is_dangling, m.out_degree, m.fanout
+    FROM m {params_join}
+    WHERE m.old_rank IS NOT NULL
+    """
+    out = spark.sql(text)
+    for view in views:
+        spark.catalog.dropTempView(view)
+    return out

@@ -288,3 +288,23 @@ def test_host_function(spark):
     urls = ["HTTP://Www.Example/a", "https://x.example?q=1", "no-scheme/a", "ftp://h.example#f", "http://", None]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(host_of("u")).collect()]
     assert got == ["www.example", "x.example", "", "h.example", "", None]
+
+
+def test_many_groups_use_parameter_table(spark):
+    from rankweave.plans.grouped import OBSERVED_GROUPS, rank_links_by_group
+
+    groups = OBSERVED_GROUPS + 6
+    rows = []
+    for g in range(groups):  # made-up small graphs, one per group
+        size = 2 + g % 5
+        rows += [(g, f"n{i}", f"n{(i * 3 + g) % size}") for i in range(size)]
+        rows.append((g, "hub", "n0"))
+    df = spark.createDataFrame(rows, "g int, src string, dst string")
+    result = rank_links_by_group(df, "g")
+    got = defaultdict(dict)
+    for r in result.ranks.collect():
+        got[r.g][r.id] = r.rank
+    for g in range(groups):
+        want, trace = standard_rank([(s, t) for gg, s, t in rows if gg == g], set())
+        assert_ranks(got[g], want)
+        assert result.iterations[g] == len(trace)
