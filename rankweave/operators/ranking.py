@@ -28,8 +28,6 @@ from rankweave.functions.numeric import truncated
 COMPAT = "compat"
 STANDARD = "standard"
 
-STATE_COLUMNS = ("id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout")
-
 
 @dataclass(frozen=True)
 class StepConstants:

@@ -14,18 +14,6 @@ from rankweave.functions.text import neighbour_list, split_first_tab, strip_trai
 from rankweave.sources.adjacency import parse_adjacency
 
 QUARANTINE_ISSUES = ("blank", "space_in_id", "extra_tab", "only_spaces", "empty_neighbour")
-LINE_ISSUES = (
-    "crlf",
-    "blank",
-    "no_tab",
-    "space_in_id",
-    "extra_tab",
-    "only_spaces",
-    "empty_neighbour",
-    "trailing_space",
-    "self_link",
-    "repeated_neighbour",
-)
 
 
 def _issue_checks(raw: Column) -> list[tuple[str, Column]]:

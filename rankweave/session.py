@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,21 +51,6 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_or_none(df: DataFrame, limit: int) -> DataFrame | None:
-    """``df`` when it has at most ``limit`` rows, else ``None``.
-
-    Used before broadcasting a key set: only ``limit + 1`` rows are ever
-    counted."""
-    n = df.limit(limit + 1).count()
-    return df if n <= limit else None
-
-
-def maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    """Broadcast hint for a side whose row count was measured to be at most
-    ``limit``; otherwise the plain frame (Spark then shuffles both sides)."""
-    return F.broadcast(df) if rows <= limit else df
-
-
 def bucketed(df: DataFrame, cols: list[str], buckets: int, label: str = "links") -> DataFrame:
     """Store ``df`` as a bucketed parquet table in the checkpoint folder and
     read it back.

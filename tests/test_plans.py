@@ -4,7 +4,6 @@ the scan, no Python evaluation and no Cartesian products."""
 import os
 
 from conftest import lines_frame
-from pyspark.sql import functions as F
 
 from rankweave import RankOptions, parse_adjacency
 from rankweave.operators.ranking import StepConstants, advance

@@ -5,7 +5,6 @@ checkpoint must not lose or repeat anything."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rankweave.operators.changes import apply_link_changes
 from rankweave.plans.change_jobs import export_nodes, export_pairs, rank_current_links
