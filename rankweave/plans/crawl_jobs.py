@@ -287,6 +287,38 @@ def crawl_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def link_churn(spark: SparkSession, tables: str) -> DataFrame:
+    """Per crawl, links (distinct src, dst pairs) added, removed and kept
+    against the previous crawl in the log: ``crawl_id, previous_crawl_id,
+    added, removed, kept``.
+
+    Each pair of a crawl is marked as present in that crawl and as present
+    in the previous crawl of the next one; one aggregation per (crawl, pair)
+    and one per crawl count the changes, with no join between crawls."""
+    pairs = crawl_links(link_log(spark, tables)).select("crawl_id", "src", "dst").distinct()
+    # the crawl calendar as seen in the log: one row per crawl
+    order = Window.orderBy("crawl_id")
+    crawl_ids = pairs.select("crawl_id").distinct()
+    steps = crawl_ids.select(
+        F.col("crawl_id").alias("previous_crawl_id"), F.lead("crawl_id").over(order).alias("crawl_id")
+    ).where(F.col("crawl_id").isNotNull())
+    now = pairs.select("crawl_id", "src", "dst", F.lit(1).alias("now"), F.lit(0).alias("before"))
+    before = pairs.withColumnRenamed("crawl_id", "previous_crawl_id").join(
+        F.broadcast(steps), "previous_crawl_id"
+    ).select("crawl_id", "src", "dst", F.lit(0).alias("now"), F.lit(1).alias("before"))
+    marks = now.unionByName(before).groupBy("crawl_id", "src", "dst").agg(
+        F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    counts = marks.groupBy("crawl_id").agg(
+        F.sum(F.when((F.col("now") == 1) & (F.col("before") == 0), 1).otherwise(0)).cast("bigint").alias("added"),
+        F.sum(F.when((F.col("now") == 0) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("removed"),
+        F.sum(F.when((F.col("now") == 1) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("kept"),
+    )
+    return counts.join(F.broadcast(steps), "crawl_id").select(
+        F.col("crawl_id").cast("int"), F.col("previous_crawl_id").cast("int"), "added", "removed", "kept"
+    )
+
+
 def clean_links(spark: SparkSession, tables: str) -> DataFrame:
     """The clean link table: one row per distinct link_id with a target."""
     clean, _ = clean_link_log(link_log(spark, tables))
