@@ -65,3 +65,21 @@ def test_star_stop_rule(spark, size, iterations):
 def test_empty_input(spark):
     result = rank_adjacency(parse_adjacency(lines_frame(spark, [])))
     assert result.ranks.count() == 0 and result.trace.count() == 0
+
+
+def test_growth_warning(spark):
+    from rankweave import RankGrowthWarning
+
+    lines = ["a\tb c d e"]  # one line, four targets without a line of their own
+    with pytest.warns(RankGrowthWarning):
+        result = rank_adjacency(parse_adjacency(lines_frame(spark, lines)), RankOptions(max_iter=3))
+    masses = [r.total_mass for r in result.trace.orderBy("iteration").collect()]
+    assert masses[-1] > masses[0] > 1.0
+
+
+def test_no_warning_when_well_formed(spark):
+    import warnings
+
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        rank_adjacency(parse_adjacency(lines_frame(spark, ["a\tb", "b\ta"])), RankOptions(max_iter=1))
