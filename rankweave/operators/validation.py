@@ -16,20 +16,29 @@ from rankweave.sources.adjacency import parse_adjacency
 QUARANTINE_ISSUES = ("blank", "space_in_id", "extra_tab", "only_spaces", "empty_neighbour")
 
 
-def _issue_checks(raw: Column) -> list[tuple[str, Column]]:
+PARSED_FIELDS = ("_text", "_id", "_rest", "_nbrs")
+
+
+def parsed_fields(raw: Column) -> list[Column]:
+    """The parsed parts of a raw line, computed once per row and named
+    :data:`PARSED_FIELDS` for :func:`line_issues`."""
     text = strip_trailing_cr(raw)
     node_id, rest = split_first_tab(text)
-    neighbors = neighbour_list(rest)
-    non_empty = F.filter(neighbors, lambda x: x != "")
+    return [text.alias("_text"), node_id.alias("_id"), rest.alias("_rest"), neighbour_list(rest).alias("_nbrs")]
+
+
+def _issue_checks(raw: Column) -> list[tuple[str, Column]]:
+    text, node_id, rest, neighbors = (F.col(c) for c in PARSED_FIELDS)
+    non_empty = F.array_remove(neighbors, "")
     only_spaces = (rest != "") & (F.rtrim(rest) == "")
     return [
         ("crlf", raw.endswith("\r")),
         ("blank", text == ""),
         ("no_tab", (text != "") & (F.instr(text, "\t") == 0)),
         ("space_in_id", F.instr(node_id, " ") > 0),
-        ("extra_tab", F.size(F.split(text, "\t", -1)) > 2),
+        ("extra_tab", F.instr(rest, "\t") > 0),
         ("only_spaces", only_spaces),
-        ("empty_neighbour", F.array_contains(neighbors, "")),
+        ("empty_neighbour", F.size(non_empty) < F.size(neighbors)),
         ("trailing_space", rest.endswith(" ") & ~only_spaces),
         ("self_link", F.array_contains(neighbors, node_id)),
         ("repeated_neighbour", F.size(F.array_distinct(non_empty)) < F.size(non_empty)),
@@ -38,10 +47,16 @@ def _issue_checks(raw: Column) -> list[tuple[str, Column]]:
 
 def line_issues(raw: Column) -> Column:
     """Array of the issue names a raw line has on its own (every issue but
-    ``duplicate_id``, which needs the other lines)."""
-    checks = _issue_checks(raw)
-    tagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return F.filter(tagged, lambda x: x.isNotNull())
+    ``duplicate_id``, which needs the other lines).  Reads the columns of
+    :func:`parsed_fields`, which must be selected first."""
+    tagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in _issue_checks(raw)])
+    return F.array_compact(tagged)
+
+
+def with_line_issues(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``lines`` plus ``issues`` (see :func:`line_issues`)."""
+    parsed = lines.select("*", *parsed_fields(F.col(line_col)))
+    return parsed.withColumn("issues", line_issues(F.col(line_col))).drop(*PARSED_FIELDS)
 
 
 def is_quarantined(issues: Column) -> Column:
@@ -68,9 +83,9 @@ def _with_duplicate_flag(lines: DataFrame, line_col: str) -> DataFrame:
 def validate_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``line_id, line, issues, quarantined`` for every raw line, ``issues``
     being the array of issue names (``duplicate_id`` included)."""
-    flagged = _with_duplicate_flag(lines.select("line_id", line_col), line_col)
+    flagged = with_line_issues(_with_duplicate_flag(lines.select("line_id", line_col), line_col), line_col)
     issues = F.concat(
-        line_issues(F.col(line_col)),
+        F.col("issues"),
         F.when(F.col("dup"), F.array(F.lit("duplicate_id"))).otherwise(F.array().cast("array<string>")),
     )
     return flagged.select("line_id", line_col, issues.alias("issues")).withColumn(
@@ -79,8 +94,11 @@ def validate_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def issue_rows(validated: DataFrame) -> DataFrame:
-    """One row per (line_id, issue)."""
-    return validated.select("line_id", F.explode("issues").alias("issue"))
+    """One row per (line_id, issue).  ``explode_outer`` plus a null filter
+    keeps the optimizer from re-evaluating every check in an inferred
+    ``size(issues) > 0`` filter below the projection."""
+    rows = validated.select("line_id", F.explode_outer("issues").alias("issue"))
+    return rows.where(F.col("issue").isNotNull())
 
 
 def write_validated(validated: DataFrame, parse, clean_path: str, quarantine_path: str) -> None:
@@ -116,8 +134,8 @@ def adjacency_profile(raw_lines: DataFrame) -> DataFrame:
         F.when(F.col("blank"), 1).otherwise(0).alias("n_blank"),
         F.size("neighbors").alias("n_links"),
         F.when(F.col("is_dangling"), 1).otherwise(0).alias("n_dangling"),
-        F.size(F.filter("neighbors", lambda x: x == F.col("id"))).alias("n_self"),
-        F.size(F.filter("neighbors", lambda x: x == "")).alias("n_empty"),
+        (F.size("neighbors") - F.size(F.array_remove("neighbors", F.col("id")))).alias("n_self"),
+        (F.size("neighbors") - F.size(F.array_remove("neighbors", ""))).alias("n_empty"),
         F.lit(0).alias("n_refs"),
     )
     ref_rows = adjacency.select(F.explode("neighbors").alias("id")).select(
@@ -202,7 +220,7 @@ def clean_graph_degrees(adjacency: DataFrame) -> DataFrame:
     dropped, lines pooled): ``id, in_degree, out_degree``."""
     kept = adjacency.where(F.col("id") != "")
     links = kept.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst")).where(F.col("dst") != "")
-    out_rows = kept.select("id", F.lit(0).alias("ind"), F.size(F.filter("neighbors", lambda x: x != "")).alias("outd"))
+    out_rows = kept.select("id", F.lit(0).alias("ind"), F.size(F.array_remove("neighbors", "")).alias("outd"))
     in_rows = links.select(F.col("dst").alias("id"), F.lit(1).alias("ind"), F.lit(0).alias("outd"))
     return out_rows.unionByName(in_rows).groupBy("id").agg(
         F.sum("ind").cast("bigint").alias("in_degree"), F.sum("outd").cast("bigint").alias("out_degree")
@@ -228,14 +246,10 @@ def approx_node_count(adjacency: DataFrame, rsd: float = 0.005) -> DataFrame:
     """One row: ``estimate`` of the distinct non-empty ids and neighbours
     (HyperLogLog++, relative standard deviation ``rsd``) and the exact
     number of ``lines``.  One pass, no shuffle of node ids."""
-    tagged = adjacency.select(
-        F.explode(
-            F.concat(
-                F.array(F.struct(F.col("id").alias("node"), F.lit(1).alias("line"))),
-                F.transform("neighbors", lambda x: F.struct(x.alias("node"), F.lit(0).alias("line"))),
-            )
-        ).alias("t")
-    ).select("t.node", "t.line")
+    # position 0 of each exploded list is the line's own id: it counts lines
+    tagged = adjacency.select(F.posexplode(F.concat(F.array("id"), "neighbors")).alias("pos", "node")).select(
+        "node", F.when(F.col("pos") == 0, 1).otherwise(0).alias("line")
+    )
     return tagged.agg(
         F.approx_count_distinct(F.when(F.col("node") != "", F.col("node")), rsd).cast("bigint").alias("estimate"),
         F.coalesce(F.sum("line"), F.lit(0)).cast("bigint").alias("lines"),

@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``.
+
+    A table stored as a few large row groups scans as fewer partitions than
+    the session has cores; it is then spread round-robin so that parsing,
+    exploding and partial aggregation use every core.  Large tables already
+    scan as many splits and are left alone.  Filters and column pruning
+    still reach the scan."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:

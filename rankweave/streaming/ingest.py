@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankweave.operators.validation import is_quarantined, line_issues
+from rankweave.operators.validation import is_quarantined, with_line_issues
 from rankweave.sources.adjacency import parse_adjacency
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
@@ -30,7 +30,7 @@ def start_ingest(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the two sinks over the lines under ``source_path``."""
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
-    checked = lines.select("line_id", "line", line_issues(F.col("line")).alias("issues"))
+    checked = with_line_issues(lines.select("line_id", "line"))
     checked = checked.withColumn("quarantined", is_quarantined(F.col("issues")))
     clean = parse_adjacency(checked.where(~F.col("quarantined")))
     bad = checked.where(F.col("quarantined")).select("line_id", "line", "issues")
