@@ -47,3 +47,17 @@ def test_line_ids_follow_files_and_lines(spark, scratch):
     got = [(r.line_id, os.path.basename(r.file_name), r.line_no, r.line) for r in read_adjacency_text(spark, base).orderBy("line_id").collect()]
     assert got == [(0, "a.txt", 1, "p"), (1, "a.txt", 2, "q"), (2, "a.txt", 3, ""), (3, "a.txt", 4, "r"),
                    (4, "b.txt", 1, "x"), (5, "b.txt", 2, "y")]
+
+
+def test_reader_takes_a_file_and_a_glob(spark, scratch):
+    from rankweave.sources.adjacency import read_adjacency_text
+
+    base = scratch("glob").replace("file:", "")
+    os.makedirs(base)
+    for name, text in (("p1.txt", "a\tb\n"), ("p2.txt", "b\ta\n"), ("other.dat", "c\n")):
+        with open(os.path.join(base, name), "w") as f:
+            f.write(text)
+    one = [r.line for r in read_adjacency_text(spark, os.path.join(base, "p2.txt")).collect()]
+    assert one == ["b\ta"]
+    globbed = [r.line for r in read_adjacency_text(spark, os.path.join(base, "p*.txt")).orderBy("line_id").collect()]
+    assert globbed == ["a\tb", "b\ta"]
