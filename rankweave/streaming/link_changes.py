@@ -11,9 +11,12 @@ The current link table lives in a folder::
 
     base/                     the link set before the feed (written once)
     decisions/batch=<id>/     pairs whose deciding change moved in a batch
+    state/through=<id>/       compacted state: base and decisions up to a batch
 
-and is read by merging the base with the latest decision of every pair
-(:func:`current_link_table`).  Because a decision is a maximum, a replayed
+and is read by merging the newest compacted state (or the base) with the
+decisions of later batches (:func:`current_link_table`).
+:func:`compact_link_table` folds the decisions into a new state version so
+reads stay short; older versions are left in place.  Because a decision is a maximum, a replayed
 batch (after a restart from the checkpoint) or a redelivered change
 rewrites the same values, so nothing is lost or applied twice.
 """
@@ -30,6 +33,10 @@ from rankweave.operators.changes import DECISION, base_state, decision_of, merge
 
 FEED_SCHEMA = "change_id bigint, src_url string, dst_url string, op string, changed_at timestamp, received_at timestamp"
 DECISION_SCHEMA = "src string, dst string, decision struct<changed_at:timestamp,change_id:bigint,op:string>, batch bigint"
+STATE_SCHEMA = (
+    "src string, dst string, in_base boolean, decision struct<changed_at:timestamp,change_id:bigint,op:string>, "
+    "through bigint"
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -47,18 +54,43 @@ def write_base(pairs: DataFrame, table: str) -> None:
         pairs.select("src", "dst").write.mode("errorifexists").parquet(f"{table}/base")
 
 
-def current_link_state(spark: SparkSession, table: str) -> DataFrame:
-    """Merged state of every pair: ``src, dst, in_base, decision``."""
-    base = base_state(spark.read.parquet(f"{table}/base"))
+def _latest_state(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The newest compacted state and the last batch it includes (the base
+    and -1 when nothing was compacted)."""
+    if _exists(spark, f"{table}/state"):
+        states = spark.read.schema(STATE_SCHEMA).parquet(f"{table}/state")
+        through = states.select(F.max("through")).first()[0]
+        if through is not None:
+            latest = states.where(F.col("through") == through).select("src", "dst", "in_base", DECISION)
+            return latest, int(through)
+    return base_state(spark.read.parquet(f"{table}/base")), -1
+
+
+def current_link_state(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """Merged state of every pair (``src, dst, in_base, decision``) and the
+    last batch it includes."""
+    state, through = _latest_state(spark, table)
     if _exists(spark, f"{table}/decisions"):
-        decisions = spark.read.schema(DECISION_SCHEMA).parquet(f"{table}/decisions").select("src", "dst", DECISION)
-        return merge_decisions(base, decisions)
-    return base
+        decisions = spark.read.schema(DECISION_SCHEMA).parquet(f"{table}/decisions")
+        later = decisions.where(F.col("batch") > through)
+        last = decisions.select(F.max("batch")).first()[0]
+        return merge_decisions(state, later.select("src", "dst", DECISION)), max(through, int(last or -1))
+    return state, through
+
+
+def compact_link_table(spark: SparkSession, table: str) -> int:
+    """Write the merged state as a new version; returns the last batch it
+    includes.  Reads then start from it and skip the decisions it folds in.
+    Nothing is deleted.  Run it while the stream is stopped (between runs),
+    so that no batch is half-written when its decisions are folded in."""
+    state, through = current_link_state(spark, table)
+    state.write.mode("errorifexists").parquet(f"{table}/state/through={through}")
+    return through
 
 
 def current_link_table(spark: SparkSession, table: str) -> DataFrame:
     """Present links of the table: ``src_url, dst_url, last_change_id``."""
-    return present_links(current_link_state(spark, table))
+    return present_links(current_link_state(spark, table)[0])
 
 
 def start_link_change_stream(

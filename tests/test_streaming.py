@@ -11,7 +11,12 @@ from rankweave.plans.change_jobs import export_nodes, export_pairs, rank_current
 from rankweave.sources.adjacency import parse_adjacency
 from rankweave.sources.tables import export_lines, read_table
 from rankweave.streaming.ingest import start_ingest
-from rankweave.streaming.link_changes import current_link_table, start_link_change_stream, write_base
+from rankweave.streaming.link_changes import (
+    compact_link_table,
+    current_link_table,
+    start_link_change_stream,
+    write_base,
+)
 from rankweave.streaming.rank_refresh import published_ranking, start_rank_refresh
 
 
@@ -46,6 +51,7 @@ def test_link_change_stream_matches_batch_and_restarts(spark, odd_tables, scratc
     rest = ordered.exceptAll(first)
     write_in_pieces(first, "received_at", f"{feed}/a", 2)
     start_link_change_stream(spark, f"{feed}/*/*", table, ck).awaitTermination()
+    assert compact_link_table(spark, table) >= 0
     write_in_pieces(rest, "received_at", f"{feed}/b", 2)
     start_link_change_stream(spark, f"{feed}/*/*", table, ck).awaitTermination()
     assert rows(current_link_table(spark, table)) == expected
