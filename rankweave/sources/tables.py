@@ -14,10 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     scan as many splits and are left alone.  Filters and column pruning
     still reach the scan."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without access to the underlying RDDs
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
