@@ -62,3 +62,18 @@ def test_parse_reads_only_needed_columns(spark, data_root):
     text = formatted(parse_adjacency(lines))
     assert "ReadSchema: struct<line_id:bigint,line:string>" in text
     assert "EvalPython" not in text
+
+
+def test_plan_does_not_grow_with_iterations(spark):
+    from rankweave.plans.ranker import _observe_and_cut
+
+    lines = ["a\tb c", "b\tc", "c\ta", "d\ta b c", "e"]
+    graph = prepare_compat(parse_adjacency(lines_frame(spark, lines)), RankOptions())
+    state, sizes = graph.state, []
+    for _ in range(4):
+        k = StepConstants.for_mode("compat", 0.85, graph.node_count, graph.dangling_mass)
+        step = advance(state, graph.edges, "compat", graph.salted, k)
+        sizes.append(len(step._jdf.queryExecution().analyzed().toString().splitlines()))
+        state, _ = _observe_and_cut(step, "compat", graph.scale)
+    # the prepared state carries one projection more; afterwards the size is fixed
+    assert len(set(sizes[1:])) == 1 and sizes[-1] <= sizes[0]
