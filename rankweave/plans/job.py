@@ -2,9 +2,10 @@
 
 Usage (``spark.checkpoint.dir`` must name a folder shared by the cluster)::
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/ck \\
-        -m rankweave.plans.job INPUT OUTPUT [--mode compat|standard] ...
-    python -m rankweave.plans.job INPUT OUTPUT
+    zip -r rankweave.zip rankweave
+    spark-submit --py-files rankweave.zip --conf spark.checkpoint.dir=hdfs:///tmp/ck \\
+        rankweave/plans/job.py INPUT OUTPUT [--mode compat|standard] ...
+    python -m rankweave.plans.job INPUT OUTPUT          # local session
 
 ``INPUT`` is a file, a folder (read recursively) or a glob of UTF-8 text
 files with one ``id<TAB>neighbour neighbour ...`` line per node.  The
