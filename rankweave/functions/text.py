@@ -1,7 +1,7 @@
 """Parsing of one adjacency line: ``id<TAB>neighbour neighbour ...``.
 
-The rules follow the classic MapReduce key/value text input: the id is the
-text before the first tab (the whole line when there is none), the rest is
+The rules are those of a key/value text input split at the first tab: the
+id is the text before the first tab (the whole line when there is none), the rest is
 split at every single space and trailing empty tokens are dropped, so a
 trailing space vanishes while a leading or doubled space yields an
 empty-string neighbour.  Nothing is trimmed or normalised otherwise.
