@@ -39,9 +39,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+MIN_ROWS_PER_PARTITION = 50_000
+
+
 def partitions_for(rows: int, rows_per_partition: int, floor: int) -> int:
-    """Partition count for ``rows`` rows: at least ``floor``."""
-    return max(floor, int(math.ceil(rows / max(1, rows_per_partition))))
+    """Partition count for ``rows`` rows: enough for ``rows_per_partition``
+    rows each, and up to ``floor`` (the session's shuffle partitions) as long
+    as each keeps at least :data:`MIN_ROWS_PER_PARTITION` rows, so small
+    tables are not cut into many tiny files."""
+    needed = int(math.ceil(rows / max(1, rows_per_partition)))
+    useful = min(floor, int(math.ceil(rows / MIN_ROWS_PER_PARTITION)))
+    return max(1, needed, useful)
 
 
 def cut(df: DataFrame) -> DataFrame:
