@@ -103,7 +103,9 @@ def test_ranking_lines_round_trip(spark, data_root):
     assert len(rows) == len(ranks)
     for row in rows:
         text, node = row.line.split("\t", 1)
-        assert node == row.id and float(text) == ranks[node]
+        assert node == row.id and float(text) == row.rank
+        # a separate run may sum in another order: equal up to the last bit
+        assert row.rank == pytest.approx(ranks[node], rel=1e-12)
         assert "." in text.split("E")[0]
     keys = [(-r.rank, r.id.encode("utf-8")) for r in rows]
     assert keys == sorted(keys)

@@ -100,7 +100,11 @@ def test_each_crawl_and_change(spark, data_root):
     change = {r.id: r for r in crawl_jobs.rank_change(spark, tables).collect()}
     assert set(change) == set(got[5]) | set(got[6])
     for node, r in change.items():
-        assert r.rank_before == (got[5].get(node)) and r.rank_after == got[6].get(node)
+        # separate runs partition differently, so sums may differ in the last bit
+        for value, other in ((r.rank_before, got[5].get(node)), (r.rank_after, got[6].get(node))):
+            assert (value is None) == (other is None)
+            if value is not None:
+                assert value == pytest.approx(other, rel=1e-12)
         if r.rank_before is not None and r.rank_after is not None:
             assert r.change == pytest.approx(r.rank_after - r.rank_before)
         else:
