@@ -1,11 +1,11 @@
-"""The next row of a sequence, without putting a whole key in one task.
-
-``lead(...) OVER (PARTITION BY key ORDER BY ...)`` sends every row of a key
-to one task; a user or order holding a large share of the rows would then
-run alone.  Here rows are range-partitioned on ``(key, order...)``, so a hot
-key is spread over several partitions.  The lead is taken within each
-(partition, key) slice, and the last row of a slice takes the first row of
-the same key's next slice, found on a small table with one row per slice.
+"""Values that depend on a row's place in an order: the next row of a key,
+and running totals.
+
+A window keyed by a hot key, or by nothing at all, sends its rows to one
+task.  Here the rows are range-partitioned on the order instead, so that
+every partition (slice) holds one stretch of it.  The slices are stored once
+in the checkpoint folder.  Whatever reads them afterwards sees the same
+bounds, also when an executor is lost or Spark runs a branch twice.
 """
 
 from __future__ import annotations
@@ -13,20 +13,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankweave.session import cut, shuffle_partitions
+
+
+def ordered_slices(df: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``df`` stored in ``order``: ``_slice`` numbers its stretches, and
+    ``_row`` increases within and across them."""
+    parts = partitions or shuffle_partitions(df.sparkSession)
+    return cut(
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_row"))
+    )
+
+
+def running_start(
+    df: DataFrame, order: list[str | Column], amount: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows before this one in
+    ``order``.  Rows that tie keep one stored order among themselves."""
+    rows = ordered_slices(df, order, partitions)
+    before = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_slice").agg(F.sum(amount).alias("_sum")).select(
+        "_slice", F.coalesce(F.sum("_sum").over(slices), F.lit(0)).alias("_offset")
+    )
+    started = rows.withColumn("_before", F.coalesce(F.sum(amount).over(before), F.lit(0)))
+    # offsets has one row per partition, whatever the data size
+    return started.join(F.broadcast(offsets), "_slice").select(
+        *df.columns, (F.col("_offset") + F.col("_before")).alias(name)
+    )
+
 
 def following_value(df: DataFrame, key: str, order: list[str], value: str, partitions: int) -> DataFrame:
     """Add ``next_value``: ``value`` of the row that follows in ``order``
     within the same ``key`` (null for each key's last row).  ``order`` must
     be a total order within a key (ties give an arbitrary successor)."""
-    sort = [key, *order]
-    ranged = df.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
-    in_slice = Window.partitionBy("_slice", key).orderBy(*order)
+    sliced = ordered_slices(df, [key, *order], partitions)
+    in_slice = Window.partitionBy("_slice", key).orderBy("_row")
     led = sliced.withColumn("_lead", F.lead(value).over(in_slice)).withColumn(
         "_is_last", F.lead(F.lit(1)).over(in_slice).isNull()
     )
-    first_key = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
-    firsts = sliced.groupBy("_slice", key).agg(F.min(first_key).alias("_first"))
+    firsts = sliced.groupBy("_slice", key).agg(F.min(F.struct("_row", F.col(value).alias("_v"))).alias("_first"))
     # one row per (slice, key): the next slice's first value of the same key
     across = Window.partitionBy(key).orderBy("_slice")
     carry = firsts.select(

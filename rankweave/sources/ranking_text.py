@@ -7,10 +7,11 @@ files read in name order give the lines in position order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.functions.formatting import double_text
+from rankweave.operators.sequences import running_start
 from rankweave.session import shuffle_partitions
 from rankweave.sources.adjacency import read_adjacency_text
 
@@ -19,26 +20,12 @@ RESULTS_FOLDER = "pagerank_results"
 
 def order_by_rank(ranks: DataFrame, partitions: int | None = None) -> DataFrame:
     """``position, rank, id`` with positions 1..n in descending rank, equal
-    ranks ordered by id.
-
-    Positions are assigned without a single-partition window: rows are
-    range-partitioned and sorted, each partition is counted, and the
-    per-partition offsets (one row per partition) are broadcast back."""
-    spark = ranks.sparkSession
-    parts = partitions or shuffle_partitions(spark)
+    ranks ordered by id.  The ordered rows are stored once, and each
+    partition counts on from the ones before it."""
+    placed = ranks.select("rank", "id", F.lit(1).alias("one"))
     order = [F.desc("rank"), F.asc("id")]
-    ordered = (
-        ranks.select("rank", "id")
-        .repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .select("rank", "id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"))
-    )
-    sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
-    within = F.col("row") - F.shiftleft(F.col("part").cast("bigint"), 33)
-    return ordered.join(F.broadcast(offsets), "part").select(
-        (F.col("offset") + within + 1).alias("position"), "rank", "id"
+    return running_start(placed, order, "one", "before", partitions).select(
+        (F.col("before") + 1).alias("position"), "rank", "id"
     )
 
 
