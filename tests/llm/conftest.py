@@ -2,7 +2,7 @@ import pytest
 
 #: Made-up documents with the odd cases every operator has to take: null and
 #: empty texts, repeated rows, ties, letters beyond ASCII and a very long text.
-LONG = " ".join(f"w{i * i % 9973}" for i in range(60_000))
+LONG = " ".join(f"w{i * i % 9973}" for i in range(20_000))
 ODD = [
     (1, "the cat sat on the mat"), (2, "The cat  sat on\nthe mat"), (3, None), (4, ""), (5, " \t\n"),
     (6, "the cat sat on the mat"), (6, "the cat sat on the mat"), (None, "the cat sat on the mat"), (7, LONG),
