@@ -17,6 +17,7 @@ stored once, bucketed by batch, and never shuffled.
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -33,6 +34,7 @@ from rankweave.session import cut, scratch_folder, shuffle_partitions
 BATCH_BITS = 12
 #: Hashes that one lookup task holds.
 LOOKUP = 4_000_000
+SPACED_WORD = re.compile(rb"\S+\s*")
 
 
 def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -135,12 +137,15 @@ def found_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def stored_batches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``batch, row, doc_id, text``, stored with each batch in one file."""
+    """``batch, row, doc_id, text, others`` (the remaining columns), stored
+    with each batch in one file."""
     spark = docs.sparkSession
     name = f"rankweave_texts_{uuid.uuid4().hex}"
     row = F.monotonically_increasing_id()
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_column, text_column)] or [F.lit(0).alias("none")]
+    text = F.col(text_column).cast("string")
     (
-        docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), row.alias("row"))
+        docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.struct(*others).alias("others"), row.alias("row"))
         .withColumn("batch", F.shiftright("row", BATCH_BITS))
         .write.bucketBy(4 * shuffle_partitions(spark), "batch")
         .sortBy("batch", "row")
@@ -152,14 +157,16 @@ def stored_batches(docs: DataFrame, id_column: str, text_column: str) -> DataFra
 
 
 def without_repeats(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 35
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 35, own_spacing: bool = False
 ) -> DataFrame:
-    """``doc_id, kept_text, n_words, n_removed`` for every row.
+    """``doc_id, kept_text, n_words, n_removed`` for every row, and ``others``
+    with its remaining columns.
 
     A word is removed if it lies in ``window`` consecutive words that start
     anywhere else too, in the same document or another.  All windows are
     judged on the input.  Words are separated by ASCII white space and kept
-    unchanged, joined by one space.  A null text has no words.  Repeated rows
+    unchanged, joined by one space, or with the white space that follows them
+    in the text if ``own_spacing`` is set.  A null text has no words.  Repeated rows
     repeat each other's passages, whatever their ids."""
     if window < 2:
         raise ValueError("a window has at least two words")
@@ -212,11 +219,15 @@ def without_repeats(
         for text, start, words in zip(texts, batch.starts.tolist(), batch.sizes.tolist()):
             mask = stays[start : start + words]
             left = int(mask.sum())
-            found = text.split()
-            kept.append(b" ".join(found if left == words else [found[i] for i in np.flatnonzero(mask).tolist()]))
+            if left == words and own_spacing:
+                kept.append(text)
+            else:
+                found = SPACED_WORD.findall(text) if own_spacing else text.split()
+                kept.append((b"" if own_spacing else b" ").join(found[i] for i in np.flatnonzero(mask).tolist()))
             removed.append(words - left)
         return pa.table({
             "doc_id": rows.column("doc_id"),
+            "others": rows.column("others"),
             "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
             "n_words": pa.array(batch.sizes),
             "n_removed": pa.array(removed, pa.int64()),
@@ -227,8 +238,8 @@ def without_repeats(
 
     anchors = known_elsewhere(texts.groupBy("batch").applyInArrow(probe, entry), True)
     repeats = cut(known_elsewhere(together(anchors, extend, entry), False))
-    doc = type_of(docs, id_column)
-    return together(repeats, remove, f"doc_id {doc}, kept_text string, n_words bigint, n_removed bigint")
+    types = f"doc_id {type_of(docs, id_column)}, others {type_of(texts, 'others')}"
+    return together(repeats, remove, f"{types}, kept_text string, n_words bigint, n_removed bigint")
 
 
 def column_bytes(rows: pa.Table, name: str) -> list[bytes]:

@@ -121,7 +121,7 @@ def check_passages(df, window):
             if seen[tuple(words[i : i + window])] > 1:
                 gone.update(range(i, i + window))
         want[doc, " ".join(w for i, w in enumerate(words) if i not in gone), len(words), len(gone)] += 1
-    assert Counter(tuple(r) for r in without_repeats(df, window=window).collect()) == want
+    assert Counter(tuple(r) for r in without_repeats(df, window=window).drop("others").collect()) == want
 
 
 def test_repeated_passages(spark, odd, empty):
@@ -129,3 +129,9 @@ def test_repeated_passages(spark, odd, empty):
     check_passages(documents(spark), 35)
     check_passages(documents(spark), 6)
     assert without_repeats(empty).count() == 0
+
+
+def test_what_stays_keeps_its_spacing(spark):
+    df = spark.createDataFrame([(1, "a b\nc  d e f"), (2, "x\n\nb c d y"), (3, " z\t")], "doc_id int, text string")
+    got = {r.doc_id: r.kept_text for r in without_repeats(df, window=3, own_spacing=True).collect()}
+    assert got == {1: "a e f", 2: "x\n\ny", 3: " z\t"}
