@@ -15,13 +15,16 @@ from __future__ import annotations
 
 import heapq
 import json
+import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,8 +40,8 @@ WHITE = " \t\n\x0b\x0c\r\x85\xa0  -     　"
 LATIN = "\u024f"
 NO_PAIR = 1 << 60
 LONG_WORD = 200
-#: Stretches of text that a worker remembers at most before it starts afresh.
-REMEMBERED = 1_000_000
+#: Stretches of text in each of the two generations that a worker remembers.
+REMEMBERED = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -54,6 +57,7 @@ class Vocabulary(dict):
 
     def __init__(self, file: str) -> None:
         super().__init__()
+        self.older: dict[str, bytes] = {}
         spec = json.loads(file)
         model = spec["model"]
         if model["type"] != "BPE" or any(
@@ -80,23 +84,39 @@ class Vocabulary(dict):
         self.find_added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         library = Tokenizer.from_str(file)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        latin = [chr(c) for c in range(ord(LATIN) + 1) if not chr(c).isspace()]
+        self.only_lowers = bool(self.normalizer) and all(self.normalizer.normalize_str(c) == c.lower() for c in latin)
         self.find_words = regex.compile(split_pattern(spec["pre_tokenizer"])).findall
         self.find_stretches = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
 
     def __missing__(self, stretch: str) -> bytes:
-        text = self.normalizer.normalize_str(stretch) if self.normalizer else stretch
-        ids: list[int] = []
-        if text.isascii() or max(text) <= LATIN:
-            words = [word.encode() for word in self.find_words(text)]
-        else:
-            words = [bytes(map(self.byte.__getitem__, word)) for word, _ in self.splitter.pre_tokenize_str(text)]
-        for word in words:
-            ids += self.encode_word(word)
+        found = self.older.get(stretch)
+        if found is None:
+            found = array("I", self.encode_stretch(self.normalized(stretch))).tobytes()
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        found = self[stretch] = np.array(ids, "<u4").tobytes()
+        self[stretch] = found
         return found
 
+    def normalized(self, stretch: str) -> str:
+        if not self.normalizer:
+            return stretch
+        if self.only_lowers and max(stretch) <= LATIN and stretch.lstrip() == stretch.removeprefix(" "):
+            return stretch.lower()
+        return self.normalizer.normalize_str(stretch)
+
+    def encode_stretch(self, text: str) -> list[int]:
+        ids: list[int] = []
+        for word in self.words(text):
+            ids += self.encode_word(word)
+        return ids
+
+    def words(self, text: str) -> list[bytes]:
+        if text.isascii() or max(text) <= LATIN:
+            return [word.encode() for word in self.find_words(text)]
+        return [bytes(map(self.byte.__getitem__, word)) for word, _ in self.splitter.pre_tokenize_str(text)]
+
     def encode_word(self, word: bytes) -> list[int]:
         parts = [self.first[b] for b in word]
         parts[-1] = self.last[word[-1]]
@@ -162,6 +182,33 @@ class Vocabulary(dict):
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").encode()
 
 
+class LibraryVocabulary(Vocabulary):
+    """The same ids with the merges done by the tiktoken library, for jobs
+    that only need ids.  It ranks byte strings by id, so the mark for the end
+    of a word becomes a zero byte; words that hold one are merged here."""
+
+    def __init__(self, file: str) -> None:
+        super().__init__(file)
+        ranks = {token: i for i, token in enumerate(self.bytes) if token and i not in self.added.values()}
+        self.marked = self.first != self.last
+        if self.marked:
+            ending = json.loads(file)["model"]["end_of_word_suffix"]
+            vocab = json.loads(file)["model"]["vocab"]
+            ranks = {
+                bytes(map(self.byte.__getitem__, token.removesuffix(ending))) + b"\0" * token.endswith(ending): i
+                for token, i in vocab.items() if i not in self.added.values()
+            }
+        self.library = tiktoken.Encoding("file", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode_stretch(self, text: str) -> list[int]:
+        if not (text.isascii() or max(text) <= LATIN) or "\0" in text or len(text) > LONG_WORD:
+            return super().encode_stretch(text)
+        ids: list[int] = []
+        for word in self.find_words(text):
+            ids += self.library.encode_ordinary(word + "\0" if self.marked else word)
+        return ids
+
+
 def split_pattern(split: dict) -> str:
     for step in split.get("pretokenizers", [split]):
         if step["type"] == "Split":
@@ -169,9 +216,10 @@ def split_pattern(split: dict) -> str:
     return BYTE_LEVEL_SPLIT
 
 
-@lru_cache(maxsize=2)
-def vocabulary(file: str) -> Vocabulary:
-    return Vocabulary(file)
+@lru_cache(maxsize=4)
+def vocabulary(file: str, kind: type[Vocabulary] = Vocabulary) -> Vocabulary:
+    """The encoder of this Python worker."""
+    return kind(file)
 
 
 def read_vocabulary(path: str) -> str:
@@ -210,6 +258,4 @@ def document_encodings(spark: SparkSession, folder: str, path: str | None = None
 def tokenizer_file(name: str) -> str:
     """A file of the folder that the environment variable TOKENIZER_DIR
     names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

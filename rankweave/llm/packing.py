@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.llm.batches import map_batches, table, type_of
-from rankweave.llm.bpe import read_vocabulary, tokenizer_file, vocabulary
+from rankweave.llm.bpe import LibraryVocabulary, read_vocabulary, tokenizer_file, vocabulary
 from rankweave.operators.sequences import running_start
 from rankweave.session import scratch_folder
 
@@ -37,7 +37,7 @@ def segments(
     file = read_vocabulary(path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        words = vocabulary(file)
+        words = vocabulary(file, LibraryVocabulary)
         kind = np.uint16 if words.size <= 1 << 16 else np.uint32
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:

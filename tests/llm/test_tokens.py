@@ -23,7 +23,10 @@ def library_ids(name, text):
 
 
 def own_ids(name, text):
-    return np.frombuffer(bpe.vocabulary(bpe.read_vocabulary(bpe.tokenizer_file(name))).encode(text), "<u4").tolist()
+    file = bpe.read_vocabulary(bpe.tokenizer_file(name))
+    ids = bpe.vocabulary(file).encode(text)
+    assert bpe.vocabulary(file, bpe.LibraryVocabulary).encode(text) == ids
+    return np.frombuffer(ids, "<u4").tolist()
 
 
 @pytest.mark.parametrize("name", FILES)
