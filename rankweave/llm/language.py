@@ -52,7 +52,8 @@ class LanguageModel:
 
     def features(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values = np.log1p(counts) * self.rarity[found]
-        return np.append(found, FEATURES), np.append(values / max(np.sqrt(values @ values), 1e-9), 0.1)
+        values = np.append(values / max(np.sqrt(values @ values), 1e-9), 0.1)
+        return np.append(found, FEATURES).astype(np.int32), values.astype(np.float32)
 
     def probabilities(self, found: np.ndarray, values: np.ndarray) -> np.ndarray:
         scores = values @ self.weights[found] / self.temperature
@@ -79,7 +80,7 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 def learn(
     docs: DataFrame, text_column: str = "text", language_column: str = "lang",
-    sample: int = 6000, epochs: int = 3, seed: int = 1,
+    sample: int = 2400, epochs: int = 3, seed: int = 1,
 ) -> LanguageModel:
     """Learn from the texts with a known language.
 
@@ -103,7 +104,7 @@ def learn(
     chosen = known.where(F.rand(seed) < share[F.col("lang")])
     rows = map_batches(chosen, "lang string, found array<int>, counts array<int>", counted).toPandas()
     examples = [
-        (languages.index(lang), *model.features(np.asarray(f, np.int64), np.asarray(c)))
+        (languages.index(lang), *model.features(np.asarray(f), np.asarray(c)))
         for lang, f, c in zip(rows["lang"], rows["found"], rows["counts"])
     ]
     order = np.random.default_rng(seed).permutation(len(examples))
