@@ -10,6 +10,7 @@ from rankweave.operators.changes import apply_link_changes
 from rankweave.operators.ranking import STANDARD
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import cleaned_links, rank_links
+from rankweave.session import scratch_folder
 from rankweave.sources.adjacency import parse_adjacency
 from rankweave.sources.tables import export_lines, read_table
 
@@ -28,10 +29,12 @@ def export_nodes(adjacency: DataFrame) -> DataFrame:
 
 
 def current_links(spark: SparkSession, tables: str) -> DataFrame:
-    """Present links after merging the whole feed into the export:
-    ``src_url, dst_url, last_change_id``."""
+    """Merge the whole feed into the export, write the new link table and
+    return it: ``src_url, dst_url, last_change_id``."""
     adjacency = parse_adjacency(export_lines(spark, tables))
-    return apply_link_changes(export_pairs(adjacency), read_table(spark, tables, "link_changes"))
+    folder = scratch_folder(spark, "current-links")
+    apply_link_changes(export_pairs(adjacency), read_table(spark, tables, "link_changes")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def rank_current_links(links: DataFrame, adjacency: DataFrame, options: RankOptions | None = None) -> DataFrame:

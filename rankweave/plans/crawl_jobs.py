@@ -16,9 +16,10 @@ from rankweave.operators.ranking import COMPAT, STANDARD
 from rankweave.plans.grouped import rank_links_by_group
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import adjacency_from_links, rank_links
-from rankweave.sources.links import clean_link_log, crawl_links, latest_crawl_id
-from rankweave.sources.ranking_text import adjacency_lines
-from rankweave.session import cut
+from rankweave.session import cut, new_version, scratch_folder
+from rankweave.sources.adjacency import read_adjacency_text
+from rankweave.sources.links import crawl_links, latest_crawl_id, write_clean_link_log
+from rankweave.sources.ranking_text import adjacency_lines, write_adjacency_text
 from rankweave.sources.tables import read_table
 
 STANDARD_DEFAULTS = RankOptions(mode=STANDARD)
@@ -126,10 +127,7 @@ def write_crawl_ranks(ranks: DataFrame, folder: str, run_id: str | None = None)
     deleted: :func:`read_crawl_ranks` returns, per crawl, only the latest
     version, so recomputed crawls replace their earlier ranks and the other
     crawls keep theirs.  Returns the version written."""
-    import time
-    import uuid
-
-    version = run_id or f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    version = run_id or new_version()
     ranks.select("crawl_id", "id", "rank").withColumn("version", F.lit(version)).write.mode("append").partitionBy(
         "crawl_id", "version"
     ).parquet(folder)
@@ -147,8 +145,6 @@ def read_crawl_ranks(spark: SparkSession, folder: str) -> DataFrame:
 def ranks_per_crawl_stored(spark: SparkSession, tables: str) -> DataFrame:
     """Rank every crawl, write the ranks partitioned by crawl into a fresh
     folder and read the stored ranks back: ``crawl_id, id, rank``."""
-    from rankweave.session import scratch_folder
-
     folder = scratch_folder(spark, "crawl-ranks")
     write_crawl_ranks(ranks_per_crawl(spark, tables), folder)
     return read_crawl_ranks(spark, folder)
@@ -159,8 +155,9 @@ def rank_change(spark: SparkSession, tables: str) -> DataFrame:
     ``id, rank_before, rank_after, change``."""
     log = link_log(spark, tables)
     latest = latest_crawl_id(log)
-    ranks = ranks_per_crawl(spark, tables, [latest - 1, latest])
-    before = ranks.where(F.col("crawl_id") == latest - 1).select("id", F.col("rank").alias("rank_before"))
+    previous = latest_crawl_id(log.where(F.col("crawl_id") < latest))
+    ranks = ranks_per_crawl(spark, tables, [previous, latest])
+    before = ranks.where(F.col("crawl_id") == previous).select("id", F.col("rank").alias("rank_before"))
     after = ranks.where(F.col("crawl_id") == latest).select("id", F.col("rank").alias("rank_after"))
     joined = before.join(after, "id", "full")
     return joined.select("id", "rank_before", "rank_after", (F.col("rank_after") - F.col("rank_before")).alias("change"))
@@ -178,8 +175,11 @@ def damping_sweep(spark: SparkSession, tables: str, dampings: tuple[float, ...]
 
 
 def exported_adjacency(spark: SparkSession, tables: str) -> DataFrame:
-    """Latest crawl as adjacency text lines: ``id, line``."""
-    return adjacency_lines(latest_adjacency(spark, tables))
+    """Write the latest crawl as adjacency text and return the written lines:
+    ``id, line``."""
+    folder = scratch_folder(spark, "adjacency")
+    write_adjacency_text(adjacency_lines(latest_adjacency(spark, tables)), folder)
+    return read_adjacency_text(spark, folder).select(F.substring_index("line", "\t", 1).alias("id"), "line")
 
 
 def ranks_within_error(spark: SparkSession, tables: str, relative_error: float = 1e-3, damping: float = 0.85) -> DataFrame:
@@ -320,6 +320,8 @@ def link_churn(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_links(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean link table: one row per distinct link_id with a target."""
-    clean, _ = clean_link_log(link_log(spark, tables))
-    return clean
+    """Load the link log into a clean and a quarantine table, and return the
+    clean one: one row per distinct link_id with a target."""
+    clean = scratch_folder(spark, "clean-links")
+    write_clean_link_log(link_log(spark, tables), clean, scratch_folder(spark, "unresolved-links"))
+    return spark.read.parquet(clean)

@@ -14,7 +14,7 @@ from rankweave.operators import validation
 from rankweave.operators.ranking import STANDARD
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import rank_adjacency
-from rankweave.session import scratch_folder
+from rankweave.session import cut, scratch_folder
 from rankweave.sources.adjacency import parse_adjacency
 from rankweave.sources.ranking_text import order_by_rank, read_ranking_text, write_ranking
 from rankweave.sources.snapshots import read_snapshot, read_snapshot_ranks
@@ -170,8 +170,13 @@ def export_compat_vs_standard(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per (line_id, issue) of the raw export."""
-    return validation.issue_rows(validation.validate_lines(export_lines(spark, tables)))
+    """Write the doubtful lines to a quarantine table and the others, parsed,
+    to a clean one, and return one row per (line_id, issue)."""
+    checked = cut(validation.validate_lines(export_lines(spark, tables)))
+    validation.write_validated(
+        checked, parse_adjacency, scratch_folder(spark, "clean-lines"), scratch_folder(spark, "quarantined-lines")
+    )
+    return validation.issue_rows(checked)
 
 
 def export_profile(spark: SparkSession, tables: str) -> DataFrame:

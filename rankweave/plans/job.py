@@ -10,9 +10,9 @@ Usage (``spark.checkpoint.dir`` must name a folder shared by the cluster)::
 ``INPUT`` is a file, a folder (read recursively) or a glob of UTF-8 text
 files with one ``id<TAB>neighbour neighbour ...`` line per node.  The
 ranking is written as ``rank<TAB>id`` lines, highest first, into
-``OUTPUT/pagerank_results``; the rest of ``OUTPUT`` is left alone.  The
-results folder must not exist yet: the job never deletes data.  Wrong
-arguments or a failed stage end the process with a non-zero status.
+a new version folder under ``OUTPUT/ranking``.  The job never deletes data:
+it can run again with the same ``OUTPUT``, and readers take the latest finished
+version.  Wrong arguments or a failed stage end the process with a non-zero status.
 """
 
 from __future__ import annotations
@@ -25,30 +25,32 @@ from pyspark.sql import SparkSession
 
 from rankweave.plans.ranker import RankOptions, RankResult
 from rankweave.plans.runs import rank_adjacency
+from rankweave.session import finished_writes, new_version
 from rankweave.sources.adjacency import parse_adjacency, read_adjacency_text
 from rankweave.sources.ranking_text import RESULTS_FOLDER, write_ranking
 
 log = logging.getLogger("rankweave.job")
 
 
-def results_path(output: str) -> str:
-    return f"{output.rstrip('/')}/{RESULTS_FOLDER}"
+def results_path(spark: SparkSession, output: str) -> str:
+    """The latest finished ranking under ``output``."""
+    return finished_writes(spark, f"{output.rstrip('/')}/{RESULTS_FOLDER}/*")[-1]
 
 
 def rank_file(spark: SparkSession, input_path: str, output_path: str, options: RankOptions | None = None) -> RankResult:
     """Read the export under ``input_path``, rank it and write the ranking
-    into ``output_path/pagerank_results``.  Every line of every input file
+    as a new version under ``output_path``.  Every line of every input file
     counts in ``N``."""
     adjacency = parse_adjacency(read_adjacency_text(spark, input_path))
     result = rank_adjacency(adjacency, options or RankOptions())
-    write_ranking(result.ranks, results_path(output_path))
+    write_ranking(result.ranks, f"{output_path.rstrip('/')}/{RESULTS_FOLDER}/{new_version()}")
     return result
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rankweave", description="Rank the nodes of an adjacency text export.")
     p.add_argument("input", help="file, folder or glob of adjacency text")
-    p.add_argument("output", help="folder that receives pagerank_results")
+    p.add_argument("output", help="folder that receives the ranking")
     p.add_argument("--mode", choices=("compat", "standard"), default="compat")
     p.add_argument("--damping", type=float, default=0.85)
     p.add_argument("--tolerance", type=float, default=0.01)
@@ -63,7 +65,12 @@ def main(argv: list[str] | None = None) -> int:
     except ValueError as err:
         print(f"rankweave: {err}", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("rankweave").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("rankweave")
+        # old iteration states are freed once nothing refers to them
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     try:
         result = rank_file(spark, args.input, args.output, options)
     except Exception as err:
@@ -72,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         return 1
     for row in result.trace_rows:
         print("iteration %d: nodes %d, delta %.6g, total mass %.6g, dangling %.6g" % (row[0], row[1], row[4], row[5], row[3]))
-    print(f"ranking written to {results_path(args.output)}")
+    print(f"ranking written to {results_path(spark, args.output)}")
     return 0
 
 

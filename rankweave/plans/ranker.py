@@ -62,7 +62,7 @@ class RankOptions:
     broadcast_rows: int = 1_000_000
     warn_growth: bool = True
     relative_error: float | None = None
-    encode_ids_above: int = 20_000_000
+    encode_ids: bool = False
 
     def stop_tolerance(self, node_count: int) -> float:
         """The change below which a run stops.
@@ -275,7 +275,7 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
     links = links.withColumn("weight", F.lit(1).cast("bigint"))
     state = stored.select("id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout")
     dictionary = None
-    if loop_links >= opts.encode_ids_above:
+    if opts.encode_ids:
         dictionary = node_dictionary(stored)
         state = cut(encode_state(state, dictionary))
         links = encode_ends(links, dictionary, ["salt", "weight"])
@@ -342,7 +342,7 @@ def prepare_links(
     base = degrees.select(
         "id",
         (F.col("out_degree") == 0).alias("is_dangling"),
-        F.col("out_degree").cast("int").alias("out_degree"),
+        F.col("out_degree").cast("bigint").alias("out_degree"),
         _fanout(F.col("out_degree"), opts.fanout_chunk).alias("fanout"),
         declared.alias("declared"),
     )
@@ -379,7 +379,7 @@ def prepare_links(
         "fanout",
     )
     dictionary = None
-    if n_pairs >= opts.encode_ids_above:
+    if opts.encode_ids:
         dictionary = node_dictionary(base)
         base = cut(encode_state(base, dictionary))
         state = encode_state(state, dictionary)

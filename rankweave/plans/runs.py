@@ -59,6 +59,8 @@ def _resume(graph: PreparedGraph, folder: str, opts: RankOptions) -> PreparedGra
     snap = latest_snapshot(graph.state.sparkSession, folder)
     if snap.mode != opts.mode:
         raise ValueError(f"snapshot was taken in {snap.mode} mode, not {opts.mode}")
+    if snap.damping != opts.damping:
+        raise ValueError(f"snapshot was taken with damping {snap.damping}, not {opts.damping}")
     state = snap.ranks.select("id", "rank", "prev_rank", "is_dangling", "out_degree", "fanout")
     if graph.dictionary is not None:
         state = encode_state(state, graph.dictionary)

@@ -65,23 +65,14 @@ def bucketed(df: DataFrame, cols: list[str], buckets: int, label: str = "links")
 
     Scans of the table report hash partitioning on ``cols``, so joins on
     those columns shuffle only the other side: the table itself is written
-    once and never moved again.  Falls back to a reliable checkpoint when
-    the session catalog cannot register tables."""
+    once and never moved again."""
     import uuid
 
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark).rstrip("/")
     tag = uuid.uuid4().hex
     name = f"rankweave_{label}_{tag}"
-    try:
-        (
-            df.repartition(buckets, *cols)
-            .write.bucketBy(buckets, *cols)
-            .option("path", f"{root}/{name}")
-            .saveAsTable(name)
-        )
-    except Exception:  # catalogs without table support
-        return cut(df.repartition(buckets, *cols))
+    df.repartition(buckets, *cols).write.bucketBy(buckets, *cols).option("path", f"{root}/{name}").saveAsTable(name)
     return spark.table(name)
 
 
@@ -92,3 +83,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/rankweave-{label}-{uuid.uuid4().hex}"
+
+
+def new_version() -> str:
+    """A name for one write; later writes sort after earlier ones."""
+    import time
+    import uuid
+
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that a Spark write has finished, in
+    order of their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    marks = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(str(mark.getPath().getParent()) for mark in marks)

@@ -15,7 +15,7 @@ from rankweave.operators.sequences import running_start
 from rankweave.session import shuffle_partitions
 from rankweave.sources.adjacency import read_adjacency_text
 
-RESULTS_FOLDER = "pagerank_results"
+RESULTS_FOLDER = "ranking"
 
 
 def order_by_rank(ranks: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ SNAPSHOT_RANKS_SCHEMA = T.StructType(
         T.StructField("rank", T.DoubleType(), True),
         T.StructField("prev_rank", T.DoubleType(), True),
         T.StructField("is_dangling", T.BooleanType(), True),
-        T.StructField("out_degree", T.IntegerType(), True),
+        T.StructField("out_degree", T.LongType(), True),
         T.StructField("fanout", T.IntegerType(), True),
         T.StructField("iteration", T.IntegerType(), True),
         T.StructField("attempt", T.StringType(), True),
@@ -76,7 +76,7 @@ def write_snapshot(state: DataFrame, trace_rows: list, folder: str, iteration: i
         "rank",
         "prev_rank",
         "is_dangling",
-        F.col("out_degree").cast("int"),
+        F.col("out_degree").cast("bigint"),
         F.col("fanout").cast("int"),
     )
     rows.write.mode("errorifexists").parquet(f"{folder}/ranks/{suffix}")

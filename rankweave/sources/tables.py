@@ -6,20 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
-
-    A table stored as a few large row groups scans as fewer partitions than
-    the session has cores; it is then spread round-robin so that parsing,
-    exploding and partial aggregation use every core.  Large tables already
-    scan as many splits and are left alone.  Filters and column pruning
-    still reach the scan."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without access to the underlying RDDs
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """Read ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +44,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # missing, or without files yet
+            return False
+        raise
 
 
 def write_base(pairs: DataFrame, table: str) -> None:
@@ -74,7 +77,7 @@ def current_link_state(spark: SparkSession, table: str) -> tuple[DataFrame, int]
         decisions = spark.read.schema(DECISION_SCHEMA).parquet(f"{table}/decisions")
         later = decisions.where(F.col("batch") > through)
         last = decisions.select(F.max("batch")).first()[0]
-        return merge_decisions(state, later.select("src", "dst", DECISION)), max(through, int(last or -1))
+        return merge_decisions(state, later.select("src", "dst", DECISION)), max(through, -1 if last is None else int(last))
     return state, through
 
 

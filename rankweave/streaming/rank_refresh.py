@@ -3,8 +3,9 @@
 After every batch of the link-change stream the current link graph is
 re-ranked (standard mode, from the uniform start, so the ranking published
 after the last batch equals a batch ranking of the final graph) and written
-as a complete table under ``rankings/batch=<id>/``.  Readers take the
-latest batch (:func:`published_ranking`).
+as a complete table under ``rankings/batch=<id>/attempt=<version>/``.  A batch
+that is repeated after a stop is a new attempt, and readers take the latest
+finished one (:func:`published_ranking`).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rankweave.operators.ranking import STANDARD
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import rank_links
+from rankweave.session import finished_writes, new_version
 from rankweave.streaming.link_changes import current_link_table, start_link_change_stream
 
 
@@ -36,13 +38,11 @@ def start_rank_refresh(
     def rerank(batch_id: int) -> None:
         links = current_link_table(spark, table).select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
         ranks = rank_links(links, nodes, opts).ranks.select("id", "rank")
-        ranks.write.mode("append").parquet(f"{rankings}/batch={batch_id}")
+        ranks.write.mode("append").parquet(f"{rankings}/batch={batch_id:012d}/attempt={new_version()}")
 
     return start_link_change_stream(spark, feed_path, table, checkpoint, files_per_batch, after_batch=rerank)
 
 
 def published_ranking(spark: SparkSession, rankings: str) -> DataFrame:
     """The latest complete ranking: ``id, rank``."""
-    all_batches = spark.read.parquet(rankings)
-    latest = all_batches.agg(F.max("batch")).first()[0]
-    return all_batches.where(F.col("batch") == latest).select("id", "rank")
+    return spark.read.parquet(finished_writes(spark, f"{rankings}/batch=*/attempt=*")[-1]).select("id", "rank")

@@ -15,7 +15,7 @@ GOLDEN_INPUT = ["1", "2\t3", "3\t2", "4\t2 1", "5\t2 4 6", "6\t2 5", "7\t2", "8\
 
 
 def test_golden_numbered(spark):
-    result = rank_adjacency(parse_adjacency(lines_frame(spark, GOLDEN_INPUT)), RankOptions(encode_ids_above=0))
+    result = rank_adjacency(parse_adjacency(lines_frame(spark, GOLDEN_INPUT)), RankOptions(encode_ids=True))
     want, trace = compat_rank(GOLDEN_INPUT)
     got = {r.id: r.rank for r in result.ranks.collect()}
     assert result.iterations == len(trace) == 6
@@ -29,9 +29,9 @@ def test_export_numbered_salted_resume(spark, data_root, scratch):
     adjacency = parse_adjacency(export_lines(spark, tables))
     text = [r.line for r in export_lines(spark, tables).orderBy("line_id").collect()]
     want, _ = compat_rank(text, tolerance=0.0, max_iter=3)
-    opts = RankOptions(tolerance=0.0, max_iter=3, encode_ids_above=0, fanout_chunk=4, warn_growth=False)
+    opts = RankOptions(tolerance=0.0, max_iter=3, encode_ids=True, fanout_chunk=4, warn_growth=False)
     folder = scratch("numbered")
-    rank_adjacency(adjacency, RankOptions(tolerance=0.0, max_iter=2, encode_ids_above=0, fanout_chunk=4,
+    rank_adjacency(adjacency, RankOptions(tolerance=0.0, max_iter=2, encode_ids=True, fanout_chunk=4,
                                           warn_growth=False), snapshot_dir=folder)
     saved = read_snapshot_ranks(spark, folder)
     assert saved.schema["id"].dataType.simpleString() == "string"
@@ -47,7 +47,7 @@ def test_links_numbered(spark, data_root):
     log = read_table(spark, tables, "web_links").where("crawl_id = 6 AND dst_url IS NOT NULL").dropDuplicates(["link_id"])
     links = log.selectExpr("src_url AS src", "dst_url AS dst")
     want, _ = standard_rank([(r.src, r.dst) for r in links.collect()], set())
-    got = {r.id: r.rank for r in rank_links(links, options=RankOptions(mode="standard", encode_ids_above=0)).ranks.collect()}
+    got = {r.id: r.rank for r in rank_links(links, options=RankOptions(mode="standard", encode_ids=True)).ranks.collect()}
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9)

@@ -4,8 +4,6 @@ import os
 import subprocess
 import sys
 
-import pytest
-
 from rankweave.plans.job import main, rank_file, results_path
 from rankweave.sources.ranking_text import read_ranking_text
 
@@ -23,10 +21,14 @@ def test_rank_file_reads_folders_and_counts_every_line(spark, scratch):
     out = scratch("out")
     result = rank_file(spark, source, out)
     assert result.node_count == 11 and result.iterations == 6
-    lines = read_ranking_text(spark, results_path(out)).orderBy("position").collect()
+    lines = read_ranking_text(spark, results_path(spark, out)).orderBy("position").collect()
     assert [r.id for r in lines] == ["2", "3", "5", "4", "6", "1", "10", "11", "7", "8", "9"]
-    with pytest.raises(Exception):
-        rank_file(spark, source, out)
+    with open(os.path.join(base, "a.txt"), "a") as f:
+        f.write("12\t3\n")
+    first = results_path(spark, out)
+    assert rank_file(spark, source, out).node_count == 12
+    assert results_path(spark, out) > first
+    assert read_ranking_text(spark, results_path(spark, out)).count() == 12 and read_ranking_text(spark, first).count() == 11
 
 
 def test_wrong_arguments_exit_non_zero():
