@@ -8,7 +8,7 @@ kept, and every endpoint is a node.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.functions.urls import host_of
@@ -287,14 +287,13 @@ def crawl_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def link_churn(spark: SparkSession, tables: str) -> DataFrame:
-    """Per crawl, links (distinct src, dst pairs) added, removed and kept
-    against the previous crawl in the log: ``crawl_id, previous_crawl_id,
-    added, removed, kept``.
+def crawl_marks(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``(marks, steps)``: for each crawl and link (a distinct src, dst pair)
+    whether it is in that crawl and in the one before, and the crawl before
+    each crawl.
 
     Each pair of a crawl is marked as present in that crawl and as present
-    in the previous crawl of the next one; one aggregation per (crawl, pair)
-    and one per crawl count the changes, with no join between crawls."""
+    in the previous crawl of the next one, with no join between crawls."""
     pairs = crawl_links(link_log(spark, tables)).select("crawl_id", "src", "dst").distinct()
     # the crawl calendar as seen in the log: one row per crawl
     order = Window.orderBy("crawl_id")
@@ -309,16 +308,35 @@ def link_churn(spark: SparkSession, tables: str) -> DataFrame:
     marks = now.unionByName(before).groupBy("crawl_id", "src", "dst").agg(
         F.max("now").alias("now"), F.max("before").alias("before")
     )
-    counts = marks.groupBy("crawl_id").agg(
-        F.sum(F.when((F.col("now") == 1) & (F.col("before") == 0), 1).otherwise(0)).cast("bigint").alias("added"),
-        F.sum(F.when((F.col("now") == 0) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("removed"),
-        F.sum(F.when((F.col("now") == 1) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("kept"),
-    )
+    return marks, steps
+
+
+def changes() -> list[Column]:
+    return [
+            F.sum(F.when((F.col("now") == 1) & (F.col("before") == 0), 1).otherwise(0)).cast("bigint").alias("added"),
+            F.sum(F.when((F.col("now") == 0) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("removed"),
+            F.sum(F.when((F.col("now") == 1) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("kept"),
+    ]
+
+
+def link_churn(spark: SparkSession, tables: str) -> DataFrame:
+    """Per crawl, links added, removed and kept against the previous crawl in
+    the log: ``crawl_id, previous_crawl_id, added, removed, kept``."""
+    marks, steps = crawl_marks(spark, tables)
+    counts = marks.groupBy("crawl_id").agg(*changes())
     return counts.join(F.broadcast(steps), "crawl_id").select(
         F.col("crawl_id").cast("int"), F.col("previous_crawl_id").cast("int"), "added", "removed", "kept"
     )
 
 
+def link_churn_per_host(spark: SparkSession, tables: str) -> DataFrame:
+    """The same counts for each host of the linking pages, to see which sites
+    change their links most: ``crawl_id, host, added, removed, kept``."""
+    marks, steps = crawl_marks(spark, tables)
+    later = marks.join(steps.select("crawl_id"), "crawl_id", "left_semi")
+    return later.groupBy(F.col("crawl_id").cast("int"), host_of(F.col("src")).alias("host")).agg(*changes())
+
+
 def clean_links(spark: SparkSession, tables: str) -> DataFrame:
     """Load the link log into a clean and a quarantine table, and return the
     clean one: one row per distinct link_id with a target."""
