@@ -17,7 +17,6 @@ the rank flowing into ``v`` along its in-links (each link occurrence carries
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -109,14 +108,7 @@ def update_sql(mode: str, inflow: str, teleport: str, damping: str, share: str)
 
 
 def advance(
-    state: DataFrame,
-    edges: DataFrame,
-    mode: str,
-    salted: bool,
-    constants: StepConstants | None = None,
-    keys: tuple[str, ...] = (),
-    params: DataFrame | None = None,
-    group_constants: dict | None = None,
+    state: DataFrame, edges: DataFrame, mode: str, salted: bool, constants: StepConstants
 ) -> DataFrame:
     """One synchronous iteration: the new state, with ``prev_rank`` holding
     the rank before it.
@@ -132,74 +124,34 @@ def advance(
        join on the node table), and the update is applied.
 
     The step is one SQL statement over temporary views, analysed once.
-    Grouped runs pass per-group constants either as ``group_constants``
-    (SQL expressions for ``teleport``, ``damping``, ``share``, ``active``)
-    or as ``params``, a small frame with ``p_teleport``, ``p_damping``,
-    ``p_share`` and ``p_active`` per group; inactive groups keep their
-    ranks and send nothing.
     """
-    spark = state.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    st, ed, pv = f"rankweave_state_{tag}", f"rankweave_links_{tag}", f"rankweave_params_{tag}"
-    state.createOrReplaceTempView(st)
-    edges.createOrReplaceTempView(ed)
-    views = [st, ed]
-    q = [f"`{c}`" for c in keys]
-    kcols = "".join(f"{c}, " for c in q)
-    ekeys = "".join(f"e.{c}, " for c in q)
-    join_on = " AND ".join([f"e.{c} = s.{c}" for c in q] + ["e.src = s.src"] + (["e.salt = s.salt"] if salted else []))
-    salt = ", explode(sequence(0, fanout - 1)) AS salt" if salted else ""
-    params_join = ""
-    if group_constants is not None:
-        g = group_constants
-        teleport, damping, share, active = g["teleport"], g["damping"], g["share"], g["active"]
-        sending_filter = "" if g.get("all_active") else f" AND {active}"
-    elif params is not None:
-        params.createOrReplaceTempView(pv)
-        views.append(pv)
-        teleport, damping, share, active = "p.p_teleport", "p.p_damping", "p.p_share", "p.p_active"
-        using = ", ".join(q)
-        params_join = f"JOIN (SELECT /*+ BROADCAST({pv}) */ * FROM {pv}) p USING ({using})"
-        sending_filter = f" AND ({', '.join(q)}) IN (SELECT {', '.join(q)} FROM {pv} WHERE p_active)"
-    else:
-        teleport, damping, share = (sql_literal(constants.teleport), sql_literal(constants.damping),
-                                    sql_literal(constants.dangling_share))
-        active, sending_filter = None, ""
-    rank = update_sql(mode, "m.inflow", teleport, damping, share)
-    if active is None:
-        new_rank, prev = rank, "m.old_rank"
-    else:
-        new_rank = f"CASE WHEN {active} THEN {rank} ELSE m.old_rank END"
-        prev = f"CASE WHEN {active} THEN m.old_rank ELSE m.old_prev END"
-    mkeys = "".join(f"m.{c}, " for c in q)
-    text = f"""
+    salt, same_salt = (", explode(sequence(0, fanout - 1)) AS salt", " AND e.salt = s.salt") if salted else ("", "")
+    rank = update_sql(
+        mode, "inflow", *map(sql_literal, (constants.teleport, constants.damping, constants.dangling_share))
+    )
+    return state.sparkSession.sql(
+        f"""
     WITH s AS (
-        SELECT {kcols}id AS src, rank / out_degree AS share{salt}
-        FROM {st}
-        WHERE out_degree > 0{sending_filter}
+        SELECT id AS src, rank / out_degree AS share{salt} FROM {{state}} WHERE out_degree > 0
     ), inflow AS (
-        SELECT /*+ SHUFFLE_HASH(s) */ {ekeys}e.dst AS id,
+        SELECT /*+ SHUFFLE_HASH(s) */ e.dst AS id,
                sum(CASE WHEN e.weight = 1 THEN s.share ELSE s.share * e.weight END) AS inflow
-        FROM {ed} e JOIN s ON {join_on}
-        GROUP BY {ekeys}e.dst
+        FROM {{edges}} e JOIN s ON e.src = s.src{same_salt}
+        GROUP BY e.dst
     ), m AS (
-        SELECT {kcols}id, max(rank) AS old_rank, max(prev_rank) AS old_prev, max(is_dangling) AS is_dangling,
+        SELECT id, max(rank) AS old_rank, max(is_dangling) AS is_dangling,
                max(out_degree) AS out_degree, max(fanout) AS fanout, sum(inflow) AS inflow
         FROM (
-            SELECT {kcols}id, rank, prev_rank, is_dangling, out_degree, fanout, CAST(0.0 AS DOUBLE) AS inflow
-            FROM {st}
+            SELECT id, rank, is_dangling, out_degree, fanout, CAST(0.0 AS DOUBLE) AS inflow FROM {{state}}
             UNION ALL
-            SELECT {kcols}id, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS BOOLEAN),
-                   CAST(NULL AS INT), CAST(NULL AS INT), inflow
-            FROM inflow
+            SELECT id, NULL, NULL, NULL, NULL, inflow FROM inflow
         ) u
-        GROUP BY {kcols}id
+        GROUP BY id
+    )
+    SELECT id, {rank} AS rank, old_rank AS prev_rank, is_dangling, out_degree, fanout
+    FROM m
+    WHERE old_rank IS NOT NULL
+    """,
+        state=state,
+        edges=edges,
     )
-    SELECT {mkeys}m.id, {new_rank} AS rank, {prev} AS prev_rank, m.is_dangling, m.out_degree, m.fanout
-    FROM m {params_join}
-    WHERE m.old_rank IS NOT NULL
-    """
-    out = spark.sql(text)
-    for view in views:
-        spark.catalog.dropTempView(view)
-    return out

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankweave.functions.urls import host_of
 from rankweave.operators.ranking import COMPAT, STANDARD
-from rankweave.plans.grouped import rank_links_by_group
+from rankweave.plans.grouped import rank_at_dampings, rank_links_by_group
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import adjacency_from_links, rank_links
 from rankweave.session import cut, new_version, scratch_folder
@@ -112,9 +112,10 @@ def top_pages_per_host(spark: SparkSession, tables: str, k: int = PAGES_PER_HOST
 def ranks_per_crawl(spark: SparkSession, tables: str, crawl_ids: list[int] | None = None) -> DataFrame:
     """Standard ranks of every crawl's own graph, all crawls iterating
     together: ``crawl_id, id, rank``."""
-    links = crawl_links(link_log(spark, tables))
+    log = link_log(spark, tables)
     if crawl_ids is not None:
-        links = links.where(F.col("crawl_id").isin(*crawl_ids))
+        log = log.where(F.col("crawl_id").isin(*crawl_ids))
+    links = crawl_links(log)
     result = rank_links_by_group(links.select("crawl_id", "src", "dst"), "crawl_id", STANDARD_DEFAULTS)
     return result.ranks.select("crawl_id", "id", "rank")
 
@@ -167,11 +168,7 @@ def damping_sweep(spark: SparkSession, tables: str, dampings: tuple[float, ...]
     """Latest-crawl ranks at several damping factors, all in one run:
     ``damping, id, rank``."""
     links = latest_links(spark, tables)
-    per_damping = links.select(
-        F.explode(F.array(*[F.lit(float(d)) for d in dampings])).alias("damping"), "src", "dst"
-    )
-    result = rank_links_by_group(per_damping, "damping", STANDARD_DEFAULTS, damping_col="damping")
-    return result.ranks.select("damping", "id", "rank")
+    return rank_at_dampings(links, dampings, STANDARD_DEFAULTS).ranks.select("damping", "id", "rank")
 
 
 def exported_adjacency(spark: SparkSession, tables: str) -> DataFrame:

@@ -156,22 +156,25 @@ def decode_state(state: DataFrame, dictionary: DataFrame | None) -> DataFrame:
     return state.join(named, "id").select(F.col("_name").alias("id"), *cols)
 
 
-def _fanout(out_degree, chunk: int):
-    return F.greatest(F.lit(1), F.ceil(out_degree / F.lit(float(chunk))).cast("int"))
-
-
-def _salted_edges(pairs: DataFrame, hot: DataFrame | None, hot_rows: int, opts: RankOptions, partitions: int) -> DataFrame:
-    """Store weighted link rows ``(src, dst, weight)`` bucketed by ``src``
-    (by ``(src, salt)`` when there are hot sources, the salt spreading a hot
-    source's targets by hash).  ``hot`` lists sources with ``fanout > 1``;
-    it is broadcast only when its measured size allows."""
-    if hot is not None and hot_rows > 0:
-        side = F.broadcast(hot) if hot_rows <= opts.broadcast_rows else hot
-        joined = pairs.join(side, pairs["src"] == side["hot_id"], "left")
-        salt = F.when(F.col("hot_fanout") > 1, F.pmod(F.xxhash64("dst"), F.col("hot_fanout"))).otherwise(F.lit(0))
-        rows = joined.select("src", salt.cast("int").alias("salt"), "dst", "weight")
-        return bucketed(rows, ["src", "salt"], partitions)
-    return bucketed(pairs.select("src", "dst", "weight"), ["src"], partitions)
+def fanout_of(targets, chunk: int):
+    """Over how many salts the stored links of a source are spread."""
+    return F.greatest(F.lit(1), F.ceil(targets / F.lit(float(chunk))).cast("int"))
+
+
+def stored_links(
+    pairs: DataFrame, nodes: DataFrame, hot_rows: int, opts: RankOptions, partitions: int, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Store weighted link rows ``(*keys, src, dst, weight)`` bucketed by
+    source.  When ``nodes`` has ``hot_rows`` rows with ``fanout > 1``, a salt
+    spreads the targets of those sources by hash.  The hot sources are
+    broadcast only when their measured number allows."""
+    if not hot_rows:
+        return bucketed(pairs.select(*keys, "src", "dst", "weight"), [*keys, "src"], partitions)
+    hot = nodes.where("fanout > 1").select(*keys, F.col("id").alias("src"), F.col("fanout").alias("hot_fanout"))
+    side = F.broadcast(hot) if hot_rows <= opts.broadcast_rows else hot
+    salt = F.when(F.col("hot_fanout") > 1, F.pmod(F.xxhash64("dst"), F.col("hot_fanout"))).otherwise(F.lit(0))
+    rows = pairs.join(side, [*keys, "src"], "left").select(*keys, "src", salt.cast("int").alias("salt"), "dst", "weight")
+    return bucketed(rows, [*keys, "src", "salt"], partitions)
 
 
 def _observe_and_cut(df: DataFrame, mode: str, scale, extra: list | None = None):
@@ -232,7 +235,7 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
         F.when(declared, F.lit(r0)).otherwise(F.lit(0.0)).alias("prev_rank"),
         F.coalesce(F.col("last.is_dangling"), F.lit(True)).alias("is_dangling"),
         out_degree.alias("out_degree"),
-        _fanout(out_degree, opts.fanout_chunk).alias("fanout"),
+        fanout_of(out_degree, opts.fanout_chunk).alias("fanout"),
         F.col("n_lines"),
         F.col("last.line_id").alias("last_line_id"),
     )
@@ -330,20 +333,24 @@ def prepare_links(
     ends = pairs.select(
         F.explode(
             F.array(
-                F.struct(F.col("src").alias("id"), F.col("weight").alias("deg"), F.lit(0).alias("declared")),
-                F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("deg"), F.lit(0).alias("declared")),
+                F.struct(F.col("src").alias("id"), F.col("weight").alias("deg"), F.lit(1).alias("target"), F.lit(0).alias("declared")),
+                F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("deg"), F.lit(0).alias("target"), F.lit(0).alias("declared")),
             )
         ).alias("e")
-    ).select("e.id", "e.deg", "e.declared")
+    ).select("e.*")
     if nodes is not None:
-        ends = ends.unionByName(nodes.select("id", F.lit(0).cast("bigint").alias("deg"), F.lit(1).alias("declared")))
-    degrees = ends.groupBy("id").agg(F.sum("deg").alias("out_degree"), F.max("declared").alias("declared"))
+        ends = ends.unionByName(
+            nodes.select("id", F.lit(0).cast("bigint").alias("deg"), F.lit(0).alias("target"), F.lit(1).alias("declared"))
+        )
+    degrees = ends.groupBy("id").agg(
+        F.sum("deg").alias("out_degree"), F.sum("target").alias("targets"), F.max("declared").alias("declared")
+    )
     declared = (F.col("declared") > 0) if declared_only else F.lit(True)
     base = degrees.select(
         "id",
         (F.col("out_degree") == 0).alias("is_dangling"),
         F.col("out_degree").cast("bigint").alias("out_degree"),
-        _fanout(F.col("out_degree"), opts.fanout_chunk).alias("fanout"),
+        fanout_of(F.col("targets"), opts.fanout_chunk).alias("fanout"),
         declared.alias("declared"),
     )
     obs = Observation(f"nodes_{uuid.uuid4().hex[:8]}")
@@ -385,11 +392,8 @@ def prepare_links(
         state = encode_state(state, dictionary)
         pairs = encode_ends(pairs, dictionary, ["weight"])
     hot_rows = int(counts["hot"])
-    hot = None
-    if hot_rows:
-        hot = base.where(F.col("fanout") > 1).select(F.col("id").alias("hot_id"), F.col("fanout").alias("hot_fanout"))
     partitions = partitions_for(n_pairs, opts.links_per_partition, shuffle_partitions(spark))
-    edges = _salted_edges(pairs, hot, hot_rows, opts, partitions)
+    edges = stored_links(pairs, base, hot_rows, opts, partitions)
     return PreparedGraph(
         mode=opts.mode,
         node_count=n,

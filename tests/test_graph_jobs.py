@@ -294,10 +294,10 @@ def test_host_function(spark):
     assert got == ["www.example", "x.example", "", "h.example", "", None]
 
 
-def test_many_groups_use_parameter_table(spark):
-    from rankweave.plans.grouped import OBSERVED_GROUPS, rank_links_by_group
+def test_many_groups(spark):
+    from rankweave.plans.grouped import rank_links_by_group
 
-    groups = OBSERVED_GROUPS + 6
+    groups = 70
     rows = []
     for g in range(groups):  # made-up small graphs, one per group
         size = 2 + g % 5
