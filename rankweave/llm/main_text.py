@@ -34,7 +34,7 @@ MARKUP = re.compile(
     r"|<[!?/a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|role|(id))\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -44,7 +44,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("html body article main section div table ul ol dl td th aside nav header footer form blockquote".split())
 ARTICLES = frozenset({"article", "main"})
-#: Elements that hold no part of an article, and class words of such parts.
+#: Elements that hold no part of an article, and names of such parts.  A form
+#: may be wrapped around a whole page.
 OUTSIDE = frozenset("head nav footer aside form button dialog menu object".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar "
@@ -54,31 +55,69 @@ OUTSIDE_WORDS = frozenset(
 )
 
 
+#: Beginnings of names that tell what a page has, not what the element is.
+STATES = re.compile(r"(?:no|not|has|have|with|without|is)[-_]")
+
+
 class Element:
-    __slots__ = ("tag", "words", "content")
+    __slots__ = ("tag", "classes", "ids", "content", "size", "held")
 
-    def __init__(self, tag: str, words: str) -> None:
-        self.tag, self.words = tag, words
+    def __init__(self, tag: str, classes: str = "", ids: str = "") -> None:
+        self.tag, self.classes, self.ids = tag, classes, ids
         self.content: list[Element | str] = []
+        #: Characters of text in the element, and those of them in an article.
+        self.size = self.held = 0
+
+    @property
+    def words(self) -> str:
+        return f"{self.classes} {self.ids}".strip()
+
+    def is_outside(self, in_article: bool, page: Element) -> bool:
+        """Whether the element is no part of an article.
 
-    def is_outside(self, in_article: bool) -> bool:
-        """Whether the element is no part of an article."""
-        if self.tag in OUTSIDE or self.tag == "header" and not in_article:
+        In an article only a whole class name tells, since ids and compound
+        names also name its sections.  Elsewhere a part of a name does, unless
+        the element holds most of the page.  What holds the article stays."""
+        if self.tag in OUTSIDE and self.tag != "form":
+            return True
+        if self.held and self.held * 2 >= page.held or self.tag in ("html", "body"):
+            return False
+        if self.tag == "form" or self.tag == "header" and not in_article:
+            return True
+        classes, ids = self.classes.split(), self.ids.split()
+        if not OUTSIDE_WORDS.isdisjoint(classes if in_article or self.tag in ARTICLES else classes + ids):
             return True
-        if not self.words or self.tag in ("html", "body", "main"):
+        if in_article or self.tag in ARTICLES or self.size * 2 > page.size:
             return False
-        words = self.words.split()
-        if self.tag != "article":
-            words += re.split(r"[^a-z]+", self.words)
-            if not in_article and "header" in words:
-                return True
-        return not OUTSIDE_WORDS.isdisjoint(words)
+        words = {word for name in classes + ids if not STATES.match(name) for word in re.split(r"[^a-z]+", name)}
+        return "header" in words or not OUTSIDE_WORDS.isdisjoint(words)
+
+
+def measure(root: Element) -> frozenset[str]:
+    """Set the sizes of all elements, and return the tags of the page's
+    articles: a main element is one unless articles in it hold most of it."""
+    order = [root]
+    for element in order:
+        order.extend(child for child in element.content if not isinstance(child, str))
+    sizes = dict.fromkeys(ARTICLES, 0)
+    for element in reversed(order):
+        if element.tag not in OUTSIDE or element.tag == "form":
+            element.size = sum(len(c.strip()) if isinstance(c, str) else c.size for c in element.content)
+        if element.tag in ARTICLES:
+            sizes[element.tag] += element.size
+    tags = frozenset({"article"}) if sizes["article"] * 2 >= sizes["main"] else ARTICLES
+    for element in reversed(order):
+        if element.tag in tags:
+            element.held = element.size
+        elif element.size:
+            element.held = sum(c.held for c in element.content if not isinstance(c, str))
+    return tags
 
 
 def parse(page: str) -> Element:
     """The element tree of a page.  Broken markup is mended as browsers do in
     the common cases: missing end tags, and pages cut off anywhere."""
-    root = Element("", "")
+    root = Element("")
     stack, at = [root], 0
     for found in MARKUP.finditer(page):
         if found.start() > at:
@@ -101,7 +140,8 @@ def parse(page: str) -> Element:
                 break
             if stack[depth].tag in SCOPES:
                 break
-        element = Element(tag, " ".join("".join(m) for m in CLASSES.findall(found[4])).lower() if found[4] else "")
+        names = [(is_id, "".join(values).lower()) for is_id, *values in NAMES.findall(found[4])] if found[4] else ()
+        element = Element(tag, " ".join(n for is_id, n in names if not is_id), " ".join(n for is_id, n in names if is_id))
         stack[-1].content.append(element)
         if tag not in VOID and not found[4].endswith("/"):
             stack.append(element)
@@ -114,23 +154,25 @@ def blocks(root: Element) -> Iterator[tuple[str, str, bool]]:
     """``path, text, in_article`` of all text that may be content, with an
     empty text at every border of a block.  A path names the block elements
     around the text."""
-    stack: list = [(root, "", False)]
+    articles = measure(root)
+    stack: list = [(root, "", False, False)]
     while stack:
-        item, path, inside = stack.pop()
+        item, path, inside, in_article = stack.pop()
         if isinstance(item, str):
             yield path, item, inside
             continue
-        if item.is_outside(inside):
+        if item.is_outside(in_article, root):
             yield path, " ", inside
             continue
         inside = inside or item.tag in ARTICLES
+        in_article = in_article or item.tag in articles
         block = item.tag not in INLINE
         if block:
             path = f"{path}/{item.tag}.{item.words}" if item.words else f"{path}/{item.tag}"
-            stack.append((" ", path, inside))
-        stack.extend((child, path, inside) for child in reversed(item.content))
+            stack.append((" ", path, inside, in_article))
+        stack.extend((child, path, inside, in_article) for child in reversed(item.content))
         if block:
-            stack.append((" ", path, inside))
+            stack.append((" ", path, inside, in_article))
 
 
 def skeleton(found: list[tuple[str, str, bool]]) -> tuple[str, dict[str, int]]:

@@ -16,6 +16,11 @@ PAGES = [
     (f"<body>{NAV}<article><p>Cut off &lt;here&gt; <!-- no --> and &am", "Cut off <here> and &am"),
     ("<article><header><h1>A</h1></header><p>b</p><form>no</form><div class='comments'><p>no</p></div><p>c</article>", "A b c"),
     ("", ""), (None, ""), ("plain &eacute; text", "plain é text"), ("<p title='a > b'>quoted</p><p class=\"x", "quoted"),
+    ("<div class='site no-sidebar'><div class='sidebar-left'>Menu</div><article>Whole</article></div>", "Whole"),
+    ("<form id='search'><div class='banner'><main><p>Wrapped</p></main></div></form>", "Wrapped"),
+    ("<article><h2 id='search'>Search</h2><section id='related-work' class='social-history'>trees</section>"
+     "<div class='share'>no</div></article>", "Search trees"),
+    ("<div class='has-sidebar'><p>No article element</p></div><div class='main-menu'>no</div>", "No article element"),
 ]
 
 
