@@ -5,8 +5,9 @@ of its block elements, and aligned with the host's most frequent skeleton by
 simple tree matching.  An aligned node whose text is the same on all pages
 belongs to the template; one whose text varies is a slot for content.  What
 varies but is no part of the article (menus, adverts, comments and the like)
-is told by its element or class.  An article element, where a page has one,
-holds the whole content, and nothing in it counts as template.
+is told by its element or class.  An article element is a hint only: the slots
+in it are the whole content if they hold at least half of the varying text, and
+otherwise (a teaser, say) all slots are.
 """
 
 from __future__ import annotations
@@ -221,10 +222,12 @@ def aligned_paths(page: str, template: str) -> frozenset[str]:
 
 
 def main_text(found: list[tuple[str, str, bool]], template: frozenset[str]) -> str:
-    """The texts of the article, or else of all slots, with single spaces."""
-    article = any(inside and text.strip() for _, text, inside in found)
-    parts = [text for path, text, inside in found if (inside if article else path not in template or text == " ")]
-    return " ".join("".join(parts).split())
+    """The texts of the article's slots if they are most of the page, or else
+    of all slots, with single spaces."""
+    slots = [(text, inside) for path, text, inside in found if path not in template or text == " "]
+    article = sum(len(text.strip()) for text, inside in slots if inside)
+    whole = article * 2 < sum(len(text.strip()) for text, _ in slots)
+    return " ".join("".join(text for text, inside in slots if whole or inside or text == " ").split())
 
 
 def extracted(

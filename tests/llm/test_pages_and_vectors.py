@@ -40,6 +40,14 @@ def test_template_of_a_host_is_removed(spark):
     assert extracted(df.where("false")).count() == 0
 
 
+def test_article_is_a_hint_among_the_slots(spark):
+    body = "The whole story of day {0} is told below its teaser, outside of the article element."
+    rows = [(i, "http://a.example/", f"<article><p>Story {i}</p><div>All rights reserved</div></article><div>More {i}</div>") for i in range(4)]
+    rows += [(10 + i, "http://b.example/", f"<article>Teaser {i}</article><div>{body.format(i)}</div>") for i in range(4)]
+    got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {**{i: f"Story {i}" for i in range(4)}, **{10 + i: f"Teaser {i} {body.format(i)}" for i in range(4)}}
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
