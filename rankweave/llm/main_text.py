@@ -1,13 +1,14 @@
 """The main text of web pages, by wrapper induction.
 
-Pages of one host come from few templates.  Each page is reduced to a skeleton
-of its block elements, and aligned with the host's most frequent skeleton by
-simple tree matching.  An aligned node whose text is the same on all pages
-belongs to the template; one whose text varies is a slot for content.  What
-varies but is no part of the article (menus, adverts, comments and the like)
-is told by its element or class.  An article element is a hint only: the slots
-in it are the whole content if they hold at least half of the varying text, and
-otherwise (a teaser, say) all slots are.
+Pages of one host come from few templates.  Each page is reduced to the tree
+of its block elements.  Pages with similar trees form a layout, and each page is
+aligned with a page of its layout by simple tree matching.  An aligned node
+whose text is the same on nearly all pages belongs to the template; one whose
+text varies is a slot for content.  What varies but is no part of the article
+(menus, adverts, comments and the like) is told by its element or class.  An
+article element is a hint only: the slots in it are the whole content if they
+hold at least half of the varying text, and otherwise (a teaser, say) all slots
+are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("html body article main section div table ul ol dl td th aside nav header footer form blockquote".split())
 ARTICLES = frozenset({"article", "main"})
+#: Parts of running text.  Equal ones in one parent are a single node, so that a
+#: paragraph that recurs is not torn out of its text.
+PROSE = frozenset("p li dt dd blockquote pre h1 h2 h3 h4 h5 h6".split())
+#: Nodes below this depth belong to the one above them.
+DEEPEST = 100
+#: The share of common paths from which two trees have the same layout, and the
+#: share of pages with the same text that makes a node part of the template.
+ALIKE, CONSTANT = 0.7, 0.8
+#: Cells of an alignment table held in memory; larger ones are split.
+CELLS = 1 << 20
 #: Elements that hold no part of an article, and names of such parts.  A form
 #: may be wrapped around a whole page.
 OUTSIDE = frozenset("head nav footer aside form button dialog menu object".split())
@@ -151,80 +163,184 @@ def parse(page: str) -> Element:
     return root
 
 
-def blocks(root: Element) -> Iterator[tuple[str, str, bool]]:
-    """``path, text, in_article`` of all text that may be content, with an
-    empty text at every border of a block.  A path names the block elements
-    around the text."""
+class Tree:
+    """The block elements of a page in the order of their start: the parent of
+    each, its name as a checksum, and a checksum of its own text."""
+
+    def __init__(self, parents: list[int], names: list[int], sums: list[int]) -> None:
+        self.parents, self.names, self.sums = parents, names, sums
+
+    def dump(self) -> str:
+        return json.dumps([self.parents, self.names, self.sums], separators=(",", ":"))
+
+    def paths(self) -> frozenset[int]:
+        """Checksums of the names from the root to each node."""
+        found = [0]
+        for parent, name in zip(self.parents[1:], self.names[1:]):
+            found.append(zlib.crc32(name.to_bytes(4, "little"), found[parent]))
+        return frozenset(found)
+
+
+def blocks(root: Element) -> tuple[Tree, list[tuple[int, str, bool]]]:
+    """The tree of a page, and ``node, text, in_article`` of all text that may
+    be content, with a single space at every border of a block."""
     articles = measure(root)
-    stack: list = [(root, "", False, False)]
+    parents, names, sums, depths = [0], [0], [0], [0]
+    prose: dict[tuple[int, int], int] = {}
+    found: list[tuple[int, str, bool]] = []
+    stack: list = [(root, 0, False, False)]
     while stack:
-        item, path, inside, in_article = stack.pop()
+        item, node, inside, in_article = stack.pop()
         if isinstance(item, str):
-            yield path, item, inside
+            found.append((node, item, inside))
+            text = item.strip()
+            if text:
+                sums[node] = zlib.crc32(text.encode("utf-8", "replace"), sums[node])
             continue
         if item.is_outside(in_article, root):
-            yield path, " ", inside
+            found.append((node, " ", inside))
             continue
         inside = inside or item.tag in ARTICLES
         in_article = in_article or item.tag in articles
-        block = item.tag not in INLINE
+        block = item.tag not in INLINE and item is not root
+        if block and depths[node] < DEEPEST:
+            words = "" if item.tag in ("html", "body") else re.sub(r"\d+", "0", item.words)
+            name = zlib.crc32(f"{item.tag}.{words}".encode("utf-8", "replace"))
+            parent, node = node, prose.get((node, name), len(names))
+            if node == len(names):
+                parents.append(parent)
+                names.append(name)
+                sums.append(0)
+                depths.append(depths[parent] + 1)
+                if item.tag in PROSE:
+                    prose[parent, name] = node
         if block:
-            path = f"{path}/{item.tag}.{item.words}" if item.words else f"{path}/{item.tag}"
-            stack.append((" ", path, inside, in_article))
-        stack.extend((child, path, inside, in_article) for child in reversed(item.content))
+            stack.append((" ", node, inside, in_article))
+        stack.extend((child, node, inside, in_article) for child in reversed(item.content))
         if block:
-            stack.append((" ", path, inside, in_article))
-
-
-def skeleton(found: list[tuple[str, str, bool]]) -> tuple[str, dict[str, int]]:
-    """The tree of block paths, equal siblings merged, and a checksum of the
-    text at each path."""
-    tree: dict = {}
-    sums: dict[str, int] = {}
-    for path, text, _ in found:
-        if path not in sums:
-            node = tree
-            for name in path.split("/")[1:]:
-                node = node.setdefault(name, {})
-            sums[path] = 0
-        text = text.strip()
-        if text:
-            sums[path] = zlib.crc32(text.encode("utf-8", "replace"), sums[path])
-    return json.dumps(tree), {p: s for p, s in sums.items() if s}
-
-
-def matching(page: dict, template: dict) -> tuple[int, list[tuple]]:
-    """Simple tree matching: the largest number of nodes that two trees share
-    in the same order, and their paths as a nested list."""
-    mine, theirs = list(page.items()), list(template.items())
-    best = [[(0, [])] * (len(theirs) + 1) for _ in range(len(mine) + 1)]
-    for i, (name, below) in enumerate(mine, 1):
-        for j, (other, there) in enumerate(theirs, 1):
-            choice = max(best[i - 1][j], best[i][j - 1], key=lambda x: x[0])
-            if name == other:
-                size, pairs = matching(below, there)
-                if best[i - 1][j - 1][0] + size + 1 > choice[0]:
-                    choice = (best[i - 1][j - 1][0] + size + 1, [*best[i - 1][j - 1][1], (name, pairs)])
-            best[i][j] = choice
-    return best[-1][-1]
-
-
-@lru_cache(maxsize=10_000)
-def aligned_paths(page: str, template: str) -> frozenset[str]:
-    """The paths of the page's nodes that have a partner in the template."""
-    found, stack = set(), [("", matching(json.loads(page), json.loads(template))[1])]
+            stack.append((" ", node, inside, in_article))
+    return Tree(parents, names, sums), found
+
+
+def partners(page: Tree, template: Tree) -> dict[int, int]:
+    """Simple tree matching: the nodes of the page and their partners in the
+    template, as many as two trees can share in the same order.  Where siblings
+    could be paired in several ways, subtrees with the same text count
+    double."""
+    numbers: dict[tuple, int] = {}
+    below, shapes, texts = [], [], []
+    for tree in (page, template):
+        count = len(tree.names)
+        children: list[list[int]] = [[] for _ in range(count)]
+        for node in range(1, count):
+            children[tree.parents[node]].append(node)
+        shape, text = [0] * count, [0] * count
+        for node in reversed(range(count)):
+            shape[node] = numbers.setdefault((tree.names[node], *(shape[c] for c in children[node])), len(numbers))
+            text[node] = hash((tree.names[node], tree.sums[node], *(text[c] for c in children[node])))
+        below.append(children)
+        shapes.append(shape)
+        texts.append(text)
+    sizes: dict[tuple[int, int], int] = {}
+
+    def plain(mine: list[int], theirs: list[int]) -> bool:
+        """Whether both have the same names, each once."""
+        names = [page.names[x] for x in mine]
+        return names == [template.names[y] for y in theirs] and len(set(names)) == len(names)
+
+    def size(x: int, y: int) -> int:
+        if page.names[x] != template.names[y]:
+            return 0
+        key = shapes[0][x], shapes[1][y]
+        if key not in sizes:
+            mine, theirs = below[0][x], below[1][y]
+            if plain(mine, theirs):
+                sizes[key] = 1 + sum(map(size, mine, theirs))
+            else:
+                for row in totals(mine, theirs, 0):
+                    last = row
+                sizes[key] = 1 + int(last[-1])
+        return sizes[key]
+
+    def totals(mine: list[int], theirs: list[int], bonus: int) -> Iterator[np.ndarray]:
+        """For each beginning of ``mine``, the best totals with all beginnings
+        of ``theirs``."""
+        kinds = {shapes[1][y]: y for y in theirs}
+        places = {kind: i for i, kind in enumerate(kinds)}
+        which = np.array([places[shapes[1][y]] for y in theirs], np.int64)
+        their_texts = np.array([texts[1][y] for y in theirs], np.int64)
+        row = np.zeros(len(theirs) + 1, np.int64)
+        yield row
+        for x in mine:
+            gains = np.array([size(x, y) for y in kinds.values()], np.int64)[which]
+            gains = gains * (1 + bonus * (their_texts == texts[0][x]))
+            row = np.append(0, np.maximum.accumulate(np.maximum(row[1:], row[:-1] + gains)))
+            yield row
+
+    def pairs(mine: list[int], theirs: list[int]) -> list[tuple[int, int]]:
+        if not mine or not theirs:
+            return []
+        if plain(mine, theirs):
+            return list(zip(mine, theirs))
+        if len(mine) > 1 and len(mine) * len(theirs) > CELLS:
+            half = len(mine) // 2
+            for first in totals(mine[:half], theirs, 1):
+                pass
+            for second in totals(mine[half:][::-1], theirs[::-1], 1):
+                pass
+            cut = int((first + second[::-1]).argmax())
+            return pairs(mine[:half], theirs[:cut]) + pairs(mine[half:], theirs[cut:])
+        rows = list(totals(mine, theirs, 1))
+        i, j, out = len(mine), len(theirs), []
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                out.append((mine[i], theirs[j]))
+        return out
+
+    found, stack = {0: 0}, [(0, 0)]
     while stack:
-        path, pairs = stack.pop()
-        for name, below in pairs:
-            found.add(f"{path}/{name}")
-            stack.append((f"{path}/{name}", below))
-    return frozenset(found)
+        x, y = stack.pop()
+        matched = pairs(below[0][x], below[1][y])
+        found.update(matched)
+        stack.extend(matched)
+    return found
+
+
+def likeness(one: frozenset[int], other: frozenset[int]) -> float:
+    common = len(one & other)
+    return common / (len(one) + len(other) - common)
+
+
+@lru_cache(maxsize=200)
+def loaded(wrapper: str) -> list[tuple[int, Tree, frozenset[int], dict[int, int]]]:
+    """The layouts of a host: number, tree, its paths, and the text checksums
+    of the nodes that belong to the template."""
+    out = []
+    for layout in json.loads(wrapper):
+        tree = Tree(*json.loads(layout["tree"]))
+        out.append((layout["layout"], tree, tree.paths(), {c["node"]: c["sum"] for c in layout.get("constants", ())}))
+    return out
 
 
-def main_text(found: list[tuple[str, str, bool]], template: frozenset[str]) -> str:
+def closest(page: Tree, wrapper: str) -> tuple[int, Tree, frozenset[int], dict[int, int]]:
+    paths = page.paths()
+    return max(loaded(wrapper), key=lambda layout: likeness(paths, layout[2]))
+
+
+def main_text(page: str, wrapper: str | None) -> str:
     """The texts of the article's slots if they are most of the page, or else
     of all slots, with single spaces."""
-    slots = [(text, inside) for path, text, inside in found if path not in template or text == " "]
+    tree, found = blocks(parse(page))
+    fixed: set[int] = set()
+    if wrapper:
+        _, template, _, constants = closest(tree, wrapper)
+        fixed = {x for x, y in partners(tree, template).items() if tree.sums[x] and constants.get(y) == tree.sums[x]}
+    slots = [(text, inside) for node, text, inside in found if node not in fixed or text == " "]
     article = sum(len(text.strip()) for text, inside in slots if inside)
     whole = article * 2 < sum(len(text.strip()) for text, _ in slots)
     return " ".join("".join(text for text, inside in slots if whole or inside or text == " ").split())
@@ -236,10 +352,11 @@ def extracted(
     """``page_id, url, text`` for every row; the text is empty if there is
     none.
 
-    A node counts as template if at least ``least`` pages of the host have it
-    and all with the same text, while other nodes of the host vary.  Pages
-    without a host in their url (null too) share one.  A null page is an empty
-    one.  Repeated rows give repeated results."""
+    A node counts as template if at least ``least`` pages of its layout have
+    the same text there, and nearly all that have the node.  Pages with the same
+    text throughout count once.  Pages without a host in their url (null too)
+    share one.  A null page is an empty one.  Repeated rows give repeated
+    results."""
     rows = pages.select(
         F.col(id_column).alias("page_id"), F.col(url_column).cast("string").alias("url"),
         F.coalesce(F.regexp_extract(F.lower(F.col(url_column).cast("string")), "^[a-z]+://([^/?#]*)", 1), F.lit("")).alias("host"),
@@ -248,44 +365,68 @@ def extracted(
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            found = [skeleton(list(blocks(parse(page or "")))) for page in batch.column(1).to_pylist()]
-            yield batch.column(0), [s for s, _ in found], [list(t) for _, t in found], [list(t.values()) for _, t in found]
+            trees = [blocks(parse(page or ""))[0] for page in batch.column(1).to_pylist()]
+            yield batch.column(0), [sorted(t.paths()) for t in trees], [t.dump() for t in trees]
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each host's layouts, from its sets of paths, the most frequent
+        first."""
+        host, layouts = None, []
+
+        def kept() -> tuple:
+            chosen = [x for x in layouts if x[2] >= least]
+            return [host] * len(chosen), list(range(len(chosen))), [x[1] for x in chosen]
+
+        for batch in batches:
+            for at, paths, tree, count in zip(*(c.to_pylist() for c in batch.columns)):
+                if at != host:
+                    yield kept()
+                    host, layouts = at, []
+                paths = frozenset(paths)
+                best = max(layouts, key=lambda x: likeness(paths, x[0]), default=None)
+                if best and likeness(paths, best[0]) >= ALIKE:
+                    best[2] += count
+                else:
+                    layouts.append([paths, tree, count])
+        yield kept()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             out = []
-            for host, own, paths, sums, template in zip(*(c.to_pylist() for c in batch.columns)):
-                partners = aligned_paths(own, template)
-                out += [(host, path, value) for path, value in zip(paths, sums) if path in partners]
-            yield [o[0] for o in out], [o[1] for o in out], [o[2] for o in out]
+            for host, tree, wrapper in zip(*(c.to_pylist() for c in batch.columns)):
+                page = Tree(*json.loads(tree))
+                layout, template, _, _ = closest(page, wrapper)
+                out += [(host, layout, y, page.sums[x]) for x, y in partners(page, template).items() if page.sums[x]]
+            yield [[o[i] for o in out] for i in range(4)]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            texts = [
-                main_text(list(blocks(parse(page or ""))), frozenset(template or ()))
-                for page, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            ]
+            texts = [main_text(page or "", wrapper) for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.column(0), batch.column(1), texts
 
-    outlines = stored(map_batches(
-        rows.select("host", "html"), "host string, skeleton string, paths array<string>, sums array<bigint>", outline
-    ))
-    usual = stored(
-        outlines.groupBy("host", "skeleton").count().groupBy("host")
-        .agg(F.max_by("skeleton", F.struct("count", "skeleton")).alias("template"))
+    def per_host(layouts: DataFrame, *columns: str) -> DataFrame:
+        return layouts.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("layout", "tree", *columns)))).alias("wrapper"))
+
+    outlines = stored(map_batches(rows.select("host", "html"), "host string, paths array<bigint>, tree string", outline).distinct())
+    forms = outlines.groupBy("host", "paths").agg(
+        F.min_by("tree", F.struct(F.length("tree"), "tree")).alias("tree"), F.count(F.lit(1)).alias("pages")
     )
-    nodes = map_batches(
-        outlines.join(usual, "host").select("host", "skeleton", "paths", "sums", "template"),
-        "host string, path string, sum bigint", align,
-    ).groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), (F.min("sum") == F.max("sum")).alias("same"))
-    wrappers = stored(
-        nodes.groupBy("host").agg(
-            F.collect_list(F.when(F.col("same") & (F.col("pages") >= least), F.col("path"))).alias("template"),
-            F.bool_and("same").alias("copies"),
-        ).where("NOT copies").drop("copies")
+    layouts = stored(map_batches(
+        forms.repartition("host").sortWithinPartitions("host", F.desc("pages"), "paths"),
+        "host string, layout int, tree string", group,
+    ))
+    texts = map_batches(
+        outlines.join(per_host(layouts), "host").select("host", "tree", "wrapper"),
+        "host string, layout int, node int, sum bigint", align,
+    ).groupBy("host", "layout", "node", "sum").agg(F.count(F.lit(1)).alias("pages"))
+    constants = (
+        texts.groupBy("host", "layout", "node").agg(F.sum("pages").alias("all"), F.max(F.struct("pages", "sum")).alias("most"))
+        .where((F.col("most.pages") >= least) & (F.col("most.pages") >= CONSTANT * F.col("all")))
+        .groupBy("host", "layout").agg(F.collect_list(F.struct("node", "most.sum")).alias("constants"))
     )
+    wrappers = stored(per_host(layouts.join(constants, ["host", "layout"]), "constants"))
     return map_batches(
-        rows.join(wrappers, "host", "left").select("page_id", "url", "html", "template"),
+        rows.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper"),
         f"page_id {type_of(pages, id_column)}, url string, text string", extract,
     )
 

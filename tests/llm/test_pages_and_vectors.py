@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from rankweave.llm import main_text
 from rankweave.llm.main_text import extracted
 from rankweave.llm.neighbours import hilbert_keys, nearest
 
@@ -40,6 +41,27 @@ def test_template_of_a_host_is_removed(spark):
     assert extracted(df.where("false")).count() == 0
 
 
+def test_constant_siblings_and_second_layouts(spark):
+    first = "<div>Story {0}</div><div>All rights reserved</div>"
+    second = "<section><h2>Item {0}</h2><table><tr><td>Price {0}</td></tr></table><div class='terms'>Terms apply</div></section>"
+    rows = [(i, "http://h.example/", (first if i < 6 else second).format(i)) for i in range(10)]
+    rows.append((10, "http://h.example/", "<div>Story 10</div><div>goes on</div><div>All rights reserved</div>"))
+    got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {**{i: f"Story {i}" if i < 6 else f"Item {i} Price {i}" for i in range(10)}, 10: "Story 10 goes on"}
+
+
+def test_long_alignments_are_split(monkeypatch):
+    page, template = (
+        main_text.blocks(main_text.parse("".join(f"<div>{x}</div>" for x in texts)))[0]
+        for texts in (["a", *range(40), "b", "c"], ["a", "b", *range(50, 60), "c"])
+    )
+    whole = main_text.partners(page, template)
+    monkeypatch.setattr(main_text, "CELLS", 20)
+    split = main_text.partners(page, template)
+    assert len(whole) == len(split) == len(template.names)
+    assert whole[1] == split[1] == 1 and whole[43] == split[43] == 13
+
+
 def test_article_is_a_hint_among_the_slots(spark):
     body = "The whole story of day {0} is told below its teaser, outside of the article element."
     rows = [(i, "http://a.example/", f"<article><p>Story {i}</p><div>All rights reserved</div></article><div>More {i}</div>") for i in range(4)]
