@@ -6,7 +6,9 @@ number of features).  Document frequencies cover all documents that may be
 learned from.  The weights are learned from a bounded sample by following the
 regularised leader with an elastic-net penalty, which leaves most of them at
 zero.  A temperature fitted on texts set aside turns scores into
-probabilities.
+probabilities.  These only compare the learned languages with each other, so a
+text in another language can be certain of one.  Its score before that, its
+support, is low though: it has few of the n-grams that speak for the language.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from rankweave.llm.batches import map_batches, table, type_of
 FEATURES = 1 << 15
 #: Characters taken at a time, which bounds the memory for a very long text.
 STRETCH = 1 << 20
+#: A text fits its language with this share of the usual support.
+LEAST_SUPPORT = 0.1
 #: Texts without letters have no language.
 UNDETERMINED = "und"
 
@@ -49,6 +53,8 @@ class LanguageModel:
     rarity: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    #: The support from which a text fits its language.
+    least: float = -np.inf
 
     def features(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values = np.log1p(counts) * self.rarity[found]
@@ -86,7 +92,7 @@ def learn(
 
     About ``sample`` documents, spread evenly over the languages, are brought
     to the driver as feature counts; a fifth of them only sets the
-    temperature."""
+    temperature and the least support."""
     known = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     sizes = dict(known.groupBy("lang").count().collect())
     languages = sorted(sizes)
@@ -111,6 +117,7 @@ def learn(
     aside = order[: len(order) // 5]
     follow_the_leader(model.weights, [examples[i] for i in order[len(aside) :]], epochs)
     model.temperature = fitted_temperature(model, [examples[i] for i in aside])
+    model.least = least_support(model, [examples[i] for i in aside])
     return model
 
 
@@ -155,29 +162,40 @@ def fitted_temperature(model: LanguageModel, examples: list[tuple]) -> float:
     return float(min(np.geomspace(0.02, 5, 80), key=loss))
 
 
-def detected(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the probability of that
-    language.  Null texts and those without a letter are undetermined, with
-    score 0.  Existing columns of these names are replaced."""
-    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
+def least_support(model: LanguageModel, examples: list[tuple]) -> float:
+    """A share of the median support of the examples for their language.  With
+    less than two languages there is nothing to learn support from."""
+    usual = float(np.median([values @ model.weights[found, label] for label, found, values in examples])) if examples else 0.0
+    return LEAST_SUPPORT * usual if usual > 0 else -np.inf
+
 
-    def detect(texts: pa.Array) -> tuple[list, list]:
-        names, scores = [], []
+def detected(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score``, the probability of that
+    language, and ``fits``, whether the text has enough support for it.  Null
+    texts and those without a letter are undetermined, with score 0, and fit
+    nothing.  Existing columns of these names are replaced."""
+    others = [c for c in docs.columns if c not in ("lang_pred", "score", "fits")]
+
+    def detect(texts: pa.Array) -> tuple[list, list, list]:
+        names, scores, fits = [], [], []
         for text in texts.to_pylist():
-            name, score = UNDETERMINED, 0.0
+            name, score, fit = UNDETERMINED, 0.0, False
             if text and model.languages and any(map(str.isalpha, text)):
-                chances = model.probabilities(*model.features(*ngram_counts(text)))
+                found, values = model.features(*ngram_counts(text))
+                chances = model.probabilities(found, values)
                 best = int(chances.argmax())
                 name, score = model.languages[best], float(chances[best])
+                fit = bool(values @ model.weights[found, best] >= model.least)
             names.append(name)
             scores.append(score)
-        return names, scores
+            fits.append(fit)
+        return names, scores, fits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             yield *(batch.column(i) for i in range(len(others))), *detect(batch.column(len(others)))
 
-    schema = ", ".join(f"`{c}` {type_of(docs, c)}" for c in others) + ", lang_pred string, score double"
+    schema = ", ".join(f"`{c}` {type_of(docs, c)}" for c in others) + ", lang_pred string, score double, fits boolean"
     return map_batches(docs.select(*others, F.col(text_column).cast("string").alias("_text")), schema, run)
 
 
