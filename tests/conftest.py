@@ -40,9 +40,3 @@ def scratch(spark):
     from rankweave.session import scratch_folder
 
     return lambda label: scratch_folder(spark, label)
-
-
-def lines_frame(spark, text_lines):
-    """An export table built from Python strings, one row per line."""
-    rows = [(i, "test.txt", i + 1, line) for i, line in enumerate(text_lines)]
-    return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string")

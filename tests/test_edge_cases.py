@@ -3,7 +3,7 @@ lengths, including the dirty-line cases."""
 
 import pytest
 from brute_force import compat_rank
-from conftest import lines_frame
+from exports import lines_frame
 
 from rankweave import RankOptions, parse_adjacency, rank_adjacency
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 from brute_force import compat_rank, standard_rank
-from conftest import lines_frame
+from exports import lines_frame
 
 from rankweave import RankOptions, parse_adjacency, rank_adjacency, rank_links
 from rankweave.sources.snapshots import read_snapshot_ranks

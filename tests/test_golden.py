@@ -1,7 +1,7 @@
 """The 11-node graph with known ranks, order, iteration count and trace."""
 
 import pytest
-from conftest import lines_frame
+from exports import lines_frame
 
 from rankweave import RankOptions, parse_adjacency, rank_adjacency
 from rankweave.sources.ranking_text import order_by_rank, read_ranking_text, write_ranking

@@ -3,7 +3,7 @@ the scan, no Python evaluation and no Cartesian products."""
 
 import os
 
-from conftest import lines_frame
+from exports import lines_frame
 
 from rankweave import RankOptions, parse_adjacency
 from rankweave.operators.ranking import StepConstants, advance

@@ -3,7 +3,7 @@ hot sources change nothing, and standard ranks form a distribution."""
 
 import pytest
 from brute_force import cleaned_export, compat_rank, standard_rank
-from conftest import lines_frame
+from exports import lines_frame
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
