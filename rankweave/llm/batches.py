@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 #: The bytes 0x20 and 0x09 to 0x0D, which separate words.
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
+#: A word, as a pattern.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -110,7 +110,7 @@ def learn(
     chosen = known.where(F.rand(seed) < share[F.col("lang")])
     rows = map_batches(chosen, "lang string, found array<int>, counts array<int>", counted).toPandas()
     examples = [
-        (languages.index(lang), *model.features(np.asarray(f), np.asarray(c)))
+        (languages.index(lang), *model.features(np.asarray(f, np.int64), np.asarray(c, np.int64)))
         for lang, f, c in zip(rows["lang"], rows["found"], rows["counts"])
     ]
     order = np.random.default_rng(seed).permutation(len(examples))
