@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.functions.text import neighbour_list, split_first_tab, strip_trailing_cr
+from rankweave.session import scratch_folder
 from rankweave.sources.adjacency import parse_adjacency
 
 QUARANTINE_ISSUES = ("blank", "space_in_id", "extra_tab", "only_spaces", "empty_neighbour")
@@ -67,14 +68,17 @@ def _with_duplicate_flag(lines: DataFrame, line_col: str) -> DataFrame:
     """Add ``dup`` to every line: another non-blank line has the same id.
 
     Non-blank lines are counted per id (partially aggregated, so an id
-    repeated on many lines costs one row per map partition) and the counts
-    are joined back; a blank line (id ``''``) is a duplicate when any
-    non-blank line has the id ``''``."""
+    repeated on many lines costs one row per map partition).  Only the ids
+    that matter are stored and joined back: those on several lines, and
+    ``''``, since a blank line is a duplicate when any non-blank line has that
+    id.  Stored, they have a known size, so that Spark need not move the lines
+    while they are few."""
     text = strip_trailing_cr(F.col(line_col))
     node_id, _ = split_first_tab(text)
     keyed = lines.select("*", node_id.alias("_id"), (text != "").alias("_nonblank"))
-    per_id = keyed.where("_nonblank").groupBy("_id").agg(F.count(F.lit(1)).alias("_n"))
-    out = keyed.join(per_id, "_id", "left")
+    folder = scratch_folder(lines.sparkSession, "repeated-ids")
+    keyed.where("_nonblank").groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1 OR _id = ''").write.parquet(folder)
+    out = keyed.join(lines.sparkSession.read.parquet(folder), "_id", "left")
     n = F.coalesce(F.col("_n"), F.lit(0))
     dup = F.when(F.col("_nonblank"), n > 1).otherwise(n >= 1)
     return out.select(*lines.columns, dup.alias("dup"))

@@ -140,7 +140,7 @@ def read_crawl_ranks(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(folder)
     # one row per (crawl, version): bounded by the writes made
     latest = stored.select("crawl_id", "version").distinct().groupBy("crawl_id").agg(F.max("version").alias("version"))
-    return stored.join(F.broadcast(latest), ["crawl_id", "version"]).select("crawl_id", "id", "rank")
+    return stored.join(latest, ["crawl_id", "version"]).select("crawl_id", "id", "rank")
 
 
 def ranks_per_crawl_stored(spark: SparkSession, tables: str) -> DataFrame:
@@ -244,7 +244,7 @@ def crawl_summary(spark: SparkSession, tables: str) -> DataFrame:
     log = link_log(spark, tables)
     crawls = read_table(spark, tables, "crawls").select("crawl_id", "crawl_name", "finished_at")
     records = log.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("records"))
-    distinct = log.dropDuplicates(["link_id"]).join(F.broadcast(crawls), "crawl_id", "left")
+    distinct = log.dropDuplicates(["link_id"]).join(crawls, "crawl_id", "left")
     late = (
         F.col("dst_url").isNotNull()
         & F.col("found_at").isNotNull()
@@ -269,7 +269,7 @@ def crawl_summary(spark: SparkSession, tables: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("nodes"))
     )
     out = records.join(per_crawl, "crawl_id").join(endpoints, "crawl_id", "left").join(
-        F.broadcast(crawls), "crawl_id", "left"
+        crawls, "crawl_id", "left"
     )
     return out.select(
         F.col("crawl_id").cast("int"),
@@ -291,17 +291,16 @@ def crawl_marks(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]
 
     Each pair of a crawl is marked as present in that crawl and as present
     in the previous crawl of the next one, with no join between crawls."""
-    pairs = crawl_links(link_log(spark, tables)).select("crawl_id", "src", "dst").distinct()
-    # the crawl calendar as seen in the log: one row per crawl
+    log = link_log(spark, tables)
+    pairs = crawl_links(log).select("crawl_id", "src", "dst").distinct()
+    # one row per crawl in the log, also for those without a resolved link
     order = Window.orderBy("crawl_id")
-    crawl_ids = pairs.select("crawl_id").distinct()
+    crawl_ids = log.select("crawl_id").distinct()
     steps = crawl_ids.select(
         F.col("crawl_id").alias("previous_crawl_id"), F.lead("crawl_id").over(order).alias("crawl_id")
     ).where(F.col("crawl_id").isNotNull())
     now = pairs.select("crawl_id", "src", "dst", F.lit(1).alias("now"), F.lit(0).alias("before"))
-    before = pairs.withColumnRenamed("crawl_id", "previous_crawl_id").join(
-        F.broadcast(steps), "previous_crawl_id"
-    ).select("crawl_id", "src", "dst", F.lit(0).alias("now"), F.lit(1).alias("before"))
+    before = pairs.withColumnRenamed("crawl_id", "previous_crawl_id").join(steps, "previous_crawl_id").select("crawl_id", "src", "dst", F.lit(0).alias("now"), F.lit(1).alias("before"))
     marks = now.unionByName(before).groupBy("crawl_id", "src", "dst").agg(
         F.max("now").alias("now"), F.max("before").alias("before")
     )
@@ -321,7 +320,7 @@ def link_churn(spark: SparkSession, tables: str) -> DataFrame:
     the log: ``crawl_id, previous_crawl_id, added, removed, kept``."""
     marks, steps = crawl_marks(spark, tables)
     counts = marks.groupBy("crawl_id").agg(*changes())
-    return counts.join(F.broadcast(steps), "crawl_id").select(
+    return steps.join(counts, "crawl_id", "left").fillna(0, ["added", "removed", "kept"]).select(
         F.col("crawl_id").cast("int"), F.col("previous_crawl_id").cast("int"), "added", "removed", "kept"
     )
 

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.functions.urls import scheme_host_prefix
@@ -84,22 +84,24 @@ def part_ranks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trade_links(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """``(links, nodes)`` of the trade graph: ``c<custkey>`` -> ``s<suppkey>``."""
+    """``(links, nodes)`` of the trade graph: ``c<custkey>`` -> ``s<suppkey>``.
+    Line items are counted by their keys, and only the pairs get text ids."""
     lineitem = read_table(spark, tables, "lineitem").select("l_orderkey", "l_suppkey")
     orders = read_table(spark, tables, "orders").select("o_orderkey", "o_custkey")
-    customer = read_table(spark, tables, "customer").select(F.concat(F.lit("c"), F.col("c_custkey").cast("string")).alias("id"))
-    supplier = read_table(spark, tables, "supplier").select(F.concat(F.lit("s"), F.col("s_suppkey").cast("string")).alias("id"))
+    customer = read_table(spark, tables, "customer").select("c_custkey")
+    supplier = read_table(spark, tables, "supplier").select("s_suppkey")
+
+    def node(kind: str, key: str, name: str) -> Column:
+        return F.concat(F.lit(kind), F.col(key).cast("string")).alias(name)
+
     links = (
         lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .where(F.col("o_custkey").isNotNull() & F.col("l_suppkey").isNotNull())
-        .select(
-            F.concat(F.lit("c"), F.col("o_custkey").cast("string")).alias("src"),
-            F.concat(F.lit("s"), F.col("l_suppkey").cast("string")).alias("dst"),
-        )
+        .groupBy("o_custkey", "l_suppkey").agg(F.count(F.lit(1)).alias("weight"))
+        .join(customer, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
+        .select(node("c", "o_custkey", "src"), node("s", "l_suppkey", "dst"), "weight")
     )
-    nodes = customer.unionByName(supplier)
-    links = links.join(customer.withColumnRenamed("id", "src"), "src", "left_semi")
-    return links, nodes
+    return links, customer.select(node("c", "c_custkey", "id")).union(supplier.select(node("s", "s_suppkey", "id")))
 
 
 def trade_ranks(spark: SparkSession, tables: str) -> DataFrame:

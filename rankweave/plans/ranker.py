@@ -34,7 +34,7 @@ from rankweave.operators.ranking import (
     literal_update,
     metric_columns,
 )
-from rankweave.session import bucketed, cut, ensure_checkpoint_dir, partitions_for, shuffle_partitions
+from rankweave.session import bucketed, cut, ensure_checkpoint_dir, partitions_for, scratch_folder, shuffle_partitions
 
 TRACE_SCHEMA = T.StructType(
     [
@@ -195,7 +195,10 @@ def prepare_compat(adjacency: DataFrame, opts: RankOptions) -> PreparedGraph | N
     ``None`` for an empty input.
     """
     spark = adjacency.sparkSession
-    ensure_checkpoint_dir(spark)
+    # parsed once: the counts, the first state and the links all read this
+    parsed = scratch_folder(spark, "parsed")
+    adjacency.select("line_id", "id", "neighbors", "is_dangling").write.parquet(parsed)
+    adjacency = spark.read.parquet(parsed)
     lines = adjacency.select(
         "line_id", "id", "neighbors", "is_dangling", F.size("neighbors").alias("out_degree")
     )
@@ -319,14 +322,15 @@ def prepare_links(
     arithmetic (compat or standard) follows ``opts.mode``.
 
     Repeated links are stored once with their multiplicity as ``weight``:
-    a multigraph with many copies of a link costs one edge row.
+    a multigraph with many copies of a link costs one edge row.  ``links``
+    that have a ``weight`` already must hold each pair once.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
     pair_obs = Observation(f"pairs_{uuid.uuid4().hex[:8]}")
+    counted = "weight" in links.columns
     pairs = cut(
-        links.groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("weight"))
+        (links.select("src", "dst", "weight") if counted else links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
         .observe(pair_obs, F.count(F.lit(1)).alias("pairs"))
     )
     n_pairs = int(pair_obs.get["pairs"])

@@ -84,9 +84,13 @@ def current_link_state(spark: SparkSession, table: str) -> tuple[DataFrame, int]
 def compact_link_table(spark: SparkSession, table: str) -> int:
     """Write the merged state as a new version; returns the last batch it
     includes.  Reads then start from it and skip the decisions it folds in.
+    If no batch came since the last version, nothing is written.
     Nothing is deleted.  Run it while the stream is stopped (between runs),
     so that no batch is half-written when its decisions are folded in."""
+    compacted = _latest_state(spark, table)[1]
     state, through = current_link_state(spark, table)
+    if through == compacted:
+        return through
     state.write.mode("errorifexists").parquet(f"{table}/state/through={through}")
     return through
 

@@ -77,3 +77,24 @@ def test_plan_does_not_grow_with_iterations(spark):
         state, _ = _observe_and_cut(step, "compat", graph.scale)
     # the prepared state carries one projection more; afterwards the size is fixed
     assert len(set(sizes[1:])) == 1 and sizes[-1] <= sizes[0]
+
+
+def test_export_is_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    lines = ["a\tb c d", "b\tc", "c\ta", "a\tb", "e"]
+    adjacency = parse_adjacency(lines_frame(spark, lines))
+    prepare_compat(adjacency.mapInArrow(count, adjacency.schema), RankOptions(fanout_chunk=2))
+    assert parsed.value == len(lines)
+
+
+def test_trade_pairs_are_counted_by_key(spark, data_root):
+    from rankweave.plans.derived_graphs import trade_links
+
+    text = formatted(trade_links(spark, os.path.join(data_root, "sf0.001"))[0])
+    assert "Keys [2]: [o_custkey" in text and "Keys [2]: [src" not in text

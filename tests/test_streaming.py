@@ -51,7 +51,8 @@ def test_link_change_stream_matches_batch_and_restarts(spark, odd_tables, scratc
     rest = ordered.exceptAll(first)
     write_in_pieces(first, "received_at", f"{feed}/a", 2)
     start_link_change_stream(spark, f"{feed}/*/*", table, ck).awaitTermination()
-    assert compact_link_table(spark, table) >= 0
+    through = compact_link_table(spark, table)
+    assert through >= 0 and compact_link_table(spark, table) == through
     write_in_pieces(rest, "received_at", f"{feed}/b", 2)
     start_link_change_stream(spark, f"{feed}/*/*", table, ck).awaitTermination()
     assert rows(current_link_table(spark, table)) == expected
