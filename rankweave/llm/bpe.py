@@ -38,6 +38,8 @@ WHITE = " \t\n\x0b\x0c\r\x85\xa0  -     　"
 #: Up to here all versions of Unicode agree on letters and digits.  Beyond it
 #: the library splits words itself, which is slower.
 LATIN = "\u024f"
+#: Marks that are words of their own after letters.
+PLAIN_MARKS = tuple(".,;:!?")
 NO_PAIR = 1 << 60
 LONG_WORD = 200
 #: Stretches of text in each of the two generations that a worker remembers.
@@ -102,7 +104,7 @@ class Vocabulary(dict):
     def normalized(self, stretch: str) -> str:
         if not self.normalizer:
             return stretch
-        if self.only_lowers and max(stretch) <= LATIN and stretch.lstrip() == stretch.removeprefix(" "):
+        if self.only_lowers and (stretch.isascii() or max(stretch) <= LATIN) and stretch.lstrip() == stretch.removeprefix(" "):
             return stretch.lower()
         return self.normalizer.normalize_str(stretch)
 
@@ -203,8 +205,17 @@ class LibraryVocabulary(Vocabulary):
     def encode_stretch(self, text: str) -> list[int]:
         if not (text.isascii() or max(text) <= LATIN) or "\0" in text or len(text) > LONG_WORD:
             return super().encode_stretch(text)
+        # most stretches are one word, perhaps with a mark after it
+        word = text.removeprefix(" ")
+        start = word if self.marked else text
+        if word.isalpha():
+            words = [start]
+        elif word[-1:] in PLAIN_MARKS and word[:-1].isalpha():
+            words = [start[:-1], start[-1]]
+        else:
+            words = self.find_words(text)
         ids: list[int] = []
-        for word in self.find_words(text):
+        for word in words:
             ids += self.library.encode_ordinary(word + "\0" if self.marked else word)
         return ids
 

@@ -140,10 +140,11 @@ def manifest(
     Rows are ordered by id within their group, and groups by name, null first.
     Rows that repeat an id are leaves of their own, ordered by digest.  An
     empty table has no rows and no root."""
-    given = rows.select(
+    # stored, since putting rows in order looks at them twice
+    given = cut(rows.select(
         F.col(id_column).alias("doc_id"), F.col(group_column).alias("part_of"), F.col(leaf).alias("digest"),
         F.col(claimed).alias("claimed"), F.lit(1).alias("one"),
-    )
+    ))
     placed = running_start(given, ["part_of", "doc_id", "digest", "claimed"], "one", "at")
     groups = placed.groupBy(F.col("part_of").alias("group")).agg(
         F.min("at").alias("first"), F.count(F.lit(1)).alias("rows"), F.lit(1).alias("one")

@@ -117,9 +117,10 @@ def mixed(
     rows count as documents of their own.  The same rows and ``seed`` give the
     same mixture, however they are partitioned."""
     size = F.regexp_count(F.coalesce(F.col(text_column).cast("string"), F.lit("")), F.lit(WORD)).cast("bigint")
-    sized = docs.select(
+    # stored, since putting rows in order looks at them twice
+    sized = cut(docs.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), size.alias("size"), F.lit(1).alias("one")
-    )
+    ))
     placed = running_start(sized, ["source", "doc_id", "size"], "one", "place").drop("one")
     sources = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rankweave.llm.batches import map_batches, table, type_of
 from rankweave.llm.bpe import LibraryVocabulary, read_vocabulary, tokenizer_file, vocabulary
 from rankweave.operators.sequences import running_start
-from rankweave.session import scratch_folder
+from rankweave.session import cut, scratch_folder
 
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1000
@@ -79,7 +79,8 @@ def token_spans(tokens: DataFrame) -> DataFrame:
             yield batch.column(0), np.diff(ends), sums
 
     doc = type_of(tokens, "doc_id")
-    counted = map_batches(tokens, f"doc_id {doc}, n_tokens bigint, ids_crc32 bigint", checked)
+    # stored, since putting rows in order looks at them twice
+    counted = cut(map_batches(tokens, f"doc_id {doc}, n_tokens bigint, ids_crc32 bigint", checked))
     return running_start(counted, ["doc_id"], "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

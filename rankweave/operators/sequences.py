@@ -1,5 +1,5 @@
 """Values that depend on a row's place in an order: the next row of a key,
-and running totals.
+running totals, and the last event before a row.
 
 A window keyed by a hot key, or by nothing at all, sends its rows to one
 task.  Here the rows are range-partitioned on the order instead, so that
@@ -64,3 +64,29 @@ def following_value(df: DataFrame, key: str, order: list[str], value: str, parti
     joined = led.join(carry, ["_slice", key], "left")
     nxt: Column = F.when(F.col("_is_last"), F.when(F.col("_has_carry"), F.col("_carry"))).otherwise(F.col("_lead"))
     return joined.select(*df.columns, nxt.alias("next_value"))
+
+
+def latest_event(
+    rows: DataFrame, events: DataFrame, key: str, time: str, event: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``event`` to ``rows(key, time, ...)``: of the ``events(key, time,
+    event)`` with the same key, the last one up to the row's time, and the
+    greatest of several at that time.  Null if there is none, or if the row has
+    no key or time."""
+    timed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    kind = F.lit(True).alias("_is_event")
+    both = events.where(timed).select(key, time, event, kind).unionByName(
+        rows.where(timed).withColumn("_is_event", F.lit(False)), allowMissingColumns=True
+    )
+    sliced = ordered_slices(both, [key, time, F.desc("_is_event"), event], partitions)
+    found = F.last(event, ignorenulls=True).over(Window.partitionBy("_slice", key).orderBy("_row"))
+    ends = sliced.groupBy("_slice", key).agg(F.max(F.when(F.col("_is_event"), F.struct("_row", event))).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_slice", key, F.last(f"_last.{event}", ignorenulls=True).over(earlier).alias("_carried")).where(
+        "_carried IS NOT NULL"
+    )
+    # only the first key of a slice can go on from an earlier one
+    joined = sliced.withColumn("_found", found).where("NOT _is_event").join(F.broadcast(carried), ["_slice", key], "left")
+    return joined.select(*rows.columns, F.coalesce("_found", "_carried").alias(event)).union(
+        rows.where(~timed).select("*", F.lit(None).alias(event))
+    )
