@@ -209,7 +209,7 @@ def frequent_targets(spark: SparkSession, tables: str, share: float = 0.01) -> D
     return counts.where(F.col("links") >= F.lit(share * float(total))).select("dst_url", F.col("links").cast("bigint"))
 
 
-def _latest_page_rows(spark: SparkSession, tables: str) -> DataFrame:
+def latest_page_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The page_meta row of each url with the latest fetch (ties: greater
     page_id), plus ``healthy``: whether any row of the url has status 200."""
     pages = read_table(spark, tables, "page_meta")
@@ -222,7 +222,7 @@ def _latest_page_rows(spark: SparkSession, tables: str) -> DataFrame:
 def popular_missing_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Ranked pages without a healthy fetch: ``id, rank, latest_status``."""
     ranks = latest_ranks(spark, tables)
-    pages = _latest_page_rows(spark, tables)
+    pages = latest_page_rows(spark, tables)
     joined = ranks.join(pages, ranks["id"] == pages["url"], "left")
     return joined.where(F.col("healthy").isNull() | ~F.col("healthy")).select(
         "id", "rank", F.col("latest.http_status").cast("int").alias("latest_status")
@@ -232,7 +232,7 @@ def popular_missing_pages(spark: SparkSession, tables: str) -> DataFrame:
 def ranked_pages_with_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Ranked pages with host, title and language of their latest fetch."""
     ranks = latest_ranks(spark, tables)
-    pages = _latest_page_rows(spark, tables)
+    pages = latest_page_rows(spark, tables)
     joined = ranks.join(pages, ranks["id"] == pages["url"], "left")
     return joined.select("id", "rank", F.col("latest.host"), F.col("latest.title"), F.col("latest.lang"))
 

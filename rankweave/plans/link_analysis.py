@@ -4,7 +4,7 @@ anchor phrases and the rank that sites pass on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankweave.functions.urls import host_of
@@ -109,15 +109,19 @@ def link_lifetimes(spark: SparkSession, tables: str) -> DataFrame:
     return runs.drop("run").withColumn("still_there", F.col("last_crawl") == F.lit(latest))
 
 
+def phrase_of(text: str) -> Column:
+    """A text in lower case with single spaces."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+
+
 def anchor_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The phrases with which other pages link to each page: ``id, phrase,
     links, sources``.  Case and spacing of the anchors don't matter."""
     log = link_log(spark, tables)
     rows = log.where(F.col("crawl_id") == latest_crawl_id(log)).where("src_url <> dst_url AND anchor IS NOT NULL")
     links = distinct_records(rows.select("link_id", "src_url", "dst_url", "anchor"))
-    phrase = F.trim(F.regexp_replace(F.lower("anchor"), r"[ \t\r\n]+", " "))
     # count per linking page first, so that a popular page is no single group
-    by_source = links.groupBy(F.col("dst_url").alias("id"), phrase.alias("phrase"), "src_url").count()
+    by_source = links.groupBy(F.col("dst_url").alias("id"), phrase_of("anchor").alias("phrase"), "src_url").count()
     return by_source.where("phrase <> ''").groupBy("id", "phrase").agg(
         F.sum("count").alias("links"), F.count(F.lit(1)).alias("sources")
     )
