@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: The bytes 0x20 and 0x09 to 0x0D, which separate words.
@@ -23,6 +24,12 @@ def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def draw(column: str, seed: int) -> Column:
+    """A number from 0 to 1 that depends on the value alone, so that a sample
+    stays the same however the rows are partitioned."""
+    return F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null is empty."""
     return column.fill_null("").cast(pa.binary()).to_pylist()

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankweave.llm.batches import WORD, map_batches, type_of
+from rankweave.operators.groups import join_groups
 from rankweave.session import cut
 
 #: Turns in a block.
@@ -75,7 +76,9 @@ def turn_blocks(turns: DataFrame) -> DataFrame:
 def turn_runs(blocks: DataFrame) -> DataFrame:
     """``conv, depth, key, words, ends``: whole blocks where all that share
     the turns before go on alike, and single turns elsewhere."""
-    forks = blocks.groupBy("before").agg((F.min("after") != F.max("after")).alias("fork"))
+    forks = cut(blocks.groupBy("before").agg(
+        (F.min("after") != F.max("after")).alias("fork"), F.count(F.lit(1)).alias("followers")
+    ))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -92,7 +95,7 @@ def turn_runs(blocks: DataFrame) -> DataFrame:
                 yield tuple(zip(*done))
 
     return map_batches(
-        blocks.join(forks, "before"),
+        join_groups(blocks, forks, "before", "followers").drop("followers"),
         f"conv {type_of(blocks, 'conv')}, depth bigint, key binary, words array<bigint>, ends boolean",
         runs,
     )
@@ -213,10 +216,10 @@ def prefix_tree(
         F.array(F.lit(0).cast("bigint")).alias("words"), (F.col("blocks") == 0).alias("ends"),
     )
     runs = cut(turn_runs(blocks).union(roots))
-    members = runs.groupBy("key").agg(
+    members = cut(runs.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("conv").alias("owner"), F.bool_and("ends").cast("bigint").alias("leaf")
-    )
-    owned = runs.join(members, "key").withColumn(
+    ))
+    owned = join_groups(runs, members, "key", "n").withColumn(
         "saved", (F.col("n") - 1) * F.aggregate("words", F.lit(0).cast("bigint"), lambda a, w: a + w)
     )
     below = with_owned_below(owned).groupBy("key").agg(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankweave.llm.batches import map_batches, table, type_of
+from rankweave.llm.batches import draw, map_batches, table, type_of
 
 FEATURES = 1 << 15
 #: Characters taken at a time, which bounds the memory for a very long text.
@@ -104,11 +104,12 @@ def learn(
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             found = [ngram_counts(text) for text in batch.column(0).to_pylist()]
-            yield batch.column(1), [f for f, _ in found], [c for _, c in found]
+            yield batch.column(1), batch.column(2), [f for f, _ in found], [c for _, c in found]
 
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample / len(languages) / sizes[lang])])
-    chosen = known.where(F.rand(seed) < share[F.col("lang")])
-    rows = map_batches(chosen, "lang string, found array<int>, counts array<int>", counted).toPandas()
+    chosen = known.withColumn("place", draw("text", seed)).where(F.col("place") < share[F.col("lang")])
+    rows = map_batches(chosen, "lang string, place double, found array<int>, counts array<int>", counted).toPandas()
+    rows = rows.sort_values(["place", "lang"])
     examples = [
         (languages.index(lang), *model.features(np.asarray(f, np.int64), np.asarray(c, np.int64)))
         for lang, f, c in zip(rows["lang"], rows["found"], rows["counts"])

@@ -167,8 +167,10 @@ class Tree:
     """The block elements of a page in the order of their start: the parent of
     each, its name as a checksum, and a checksum of its own text."""
 
-    def __init__(self, parents: list[int], names: list[int], sums: list[int]) -> None:
+    def __init__(self, parents: list[int], names: list[int], sums: list[int], prose: frozenset[int] = frozenset()) -> None:
         self.parents, self.names, self.sums = parents, names, sums
+        #: Nodes that are parts of running text.
+        self.prose = prose
 
     def dump(self) -> str:
         return json.dumps([self.parents, self.names, self.sums], separators=(",", ":"))
@@ -219,7 +221,7 @@ def blocks(root: Element) -> tuple[Tree, list[tuple[int, str, bool]]]:
         stack.extend((child, node, inside, in_article) for child in reversed(item.content))
         if block:
             stack.append((" ", node, inside, in_article))
-    return Tree(parents, names, sums), found
+    return Tree(parents, names, sums, frozenset(prose.values())), found
 
 
 def partners(page: Tree, template: Tree) -> dict[int, int]:
@@ -332,6 +334,26 @@ def closest(page: Tree, wrapper: str) -> tuple[int, Tree, frozenset[int], dict[i
     return max(loaded(wrapper), key=lambda layout: likeness(paths, layout[2]))
 
 
+def within_text(tree: Tree, found: list[tuple[int, str, bool]], fixed: set[int]) -> set[int]:
+    """Those of the ``fixed`` nodes that are part of the text around them,
+    though it is the same on every page: a heading or line between varying ones
+    of the same parent, or before them in an article."""
+    spans: dict[int, tuple[int, int]] = {}
+    for at, (node, text, _) in enumerate(found):
+        if node in fixed or not text.strip():
+            continue
+        while node:
+            node = tree.parents[node]
+            spans[node] = (spans.get(node, (at,))[0], at)
+    stay = set()
+    for at, (node, _, in_article) in enumerate(found):
+        if node in fixed and node in tree.prose:
+            first, last = spans.get(tree.parents[node], (at, at))
+            if at < last and (in_article or first < at):
+                stay.add(node)
+    return stay
+
+
 def main_text(page: str, wrapper: str | None) -> str:
     """The texts of the article's slots if they are most of the page, or else
     of all slots, with single spaces."""
@@ -340,6 +362,7 @@ def main_text(page: str, wrapper: str | None) -> str:
     if wrapper:
         _, template, _, constants = closest(tree, wrapper)
         fixed = {x for x, y in partners(tree, template).items() if tree.sums[x] and constants.get(y) == tree.sums[x]}
+        fixed -= within_text(tree, found, fixed)
     slots = [(text, inside) for node, text, inside in found if node not in fixed or text == " "]
     article = sum(len(text.strip()) for text, inside in slots if inside)
     whole = article * 2 < sum(len(text.strip()) for text, _ in slots)

@@ -24,14 +24,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankweave.llm.batches import table, text_bytes, type_of
 from rankweave.session import cut, scratch_folder, shuffle_partitions
 
-#: Rows of a batch as a power of two.
-BATCH_BITS = 12
+#: Rows of a batch as a power of two, and the bytes of text it may hold.  Only a
+#: single longer text makes a larger batch.
+BATCH_BITS, BATCH_BYTES = 12, 64 << 20
 #: Hashes that one lookup task holds.
 LOOKUP = 4_000_000
 SPACED_WORD = re.compile(rb"\S+\s*")
@@ -136,6 +137,16 @@ def found_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def batch_of(row: str, text: str) -> Column:
+    """The batch of a row.  Texts above a batch's fair share for one row go
+    into batches of their size class; each class has half as many rows as the
+    one below, and texts up to twice as long."""
+    share = float(BATCH_BYTES >> BATCH_BITS)
+    size = F.greatest(F.lit(share), F.coalesce(F.octet_length(text), F.lit(0)).cast("double"))
+    kind = F.least(F.lit(BATCH_BITS), F.ceil(F.log2(size / share))).cast("int")
+    return F.call_function("shiftright", F.col(row), F.lit(BATCH_BITS) - kind) * (BATCH_BITS + 1) + kind
+
+
 def stored_batches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``batch, row, doc_id, text, others`` (the remaining columns), stored
     with each batch in one file."""
@@ -146,7 +157,7 @@ def stored_batches(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     text = F.col(text_column).cast("string")
     (
         docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.struct(*others).alias("others"), row.alias("row"))
-        .withColumn("batch", F.shiftright("row", BATCH_BITS))
+        .withColumn("batch", batch_of("row", "text"))
         .write.bucketBy(4 * shuffle_partitions(spark), "batch")
         .sortBy("batch", "row")
         .option("path", scratch_folder(spark, "texts"))

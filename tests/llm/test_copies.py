@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rankweave.llm import exact_copies as exact
+from rankweave.llm import repeated_passages
 from rankweave.llm.near_copies import near_copies
 from rankweave.llm.repeated_passages import without_repeats
 from corpora import documents
@@ -135,3 +137,14 @@ def test_what_stays_keeps_its_spacing(spark):
     df = spark.createDataFrame([(1, "a b\nc  d e f"), (2, "x\n\nb c d y"), (3, " z\t")], "doc_id int, text string")
     got = {r.doc_id: r.kept_text for r in without_repeats(df, window=3, own_spacing=True).collect()}
     assert got == {1: "a e f", 2: "x\n\ny", 3: " z\t"}
+
+
+def test_batches_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BATCH_BYTES", 1 << 16)
+    sizes = [10, 0, 3000, 70_000, 17, 16, 5000, 200] * 40
+    rows = [(i, "x" * n if i else None) for i, n in enumerate(sizes)]
+    df = spark.createDataFrame(rows, "row long, text string").coalesce(1)
+    batches = df.withColumn("batch", repeated_passages.batch_of("row", "text")).groupBy("batch").agg(
+        F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")
+    ).collect()
+    assert all((b.bytes or 0) <= 1 << 16 or b.rows == 1 for b in batches) and sum(b.rows for b in batches) == len(rows)

@@ -96,3 +96,17 @@ def test_neighbours(spark):
         assert [f[:2] for f in sorted(found)] == [(k + 1, i) for k, i in enumerate(want)]
         assert np.allclose([f[2] for f in sorted(found)], scores[want], rtol=1e-12)
     assert nearest(df.where("false"), "true").count() == 0
+
+
+def test_constant_headings_stay_in_the_article(spark):
+    """Made-up pages whose menu and closing line have names that tell nothing,
+    so that only the other pages show what they are."""
+    page = ("<div class='x1'><p>Start</p><p>Contact</p></div><article><h3>By the editors</h3><h1>Title {0}</h1><p>Text {0}</p>"
+            "<h2>Summary</h2><p>End {0}</p><div class='x2'>Printed on paper</div></article>")
+    rows = [(i, "http://h.example/", page.format(i)) for i in range(6)]
+    got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"By the editors Title {i} Text {i} Summary End {i}" for i in range(6)}
+    bare = page.replace("article>", "section>")
+    rows = [(i, "http://h.example/", bare.format(i)) for i in range(6)]
+    got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Title {i} Text {i} Summary End {i}" for i in range(6)}
