@@ -140,16 +140,20 @@ def nearest(
         return np.array([r[3] for r in window]), np.array([r[4] for r in window]), vectors
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each query against its own window and the two beside it."""
+        """Each query against its own window and the two beside it.  Windows of
+        the first curve are handed on whole."""
         before = here = None
         for after in and_none(windows(batches)):
             if here is not None:
                 ids, asks, vectors = here[1]
                 near = [w[1] for w in (before, here, after) if w is not None and w[0] == here[0]]
-                yield columns(best(
+                found = columns(best(
                     ids[asks], vectors[asks], np.concatenate([n[0] for n in near]),
                     np.concatenate([n[2] for n in near]), np.full(int(asks.sum()), -np.inf), k,
                 ))
+                yield *found, *[[None] * len(found[0])] * 5
+                if here[0][1] == 0:
+                    yield [None], [None], [None], *packed(here[0][0], ids, vectors)
             before, here = here, after
 
     def and_none(found: Iterator[list]) -> Iterator[tuple | None]:
@@ -157,12 +161,10 @@ def nearest(
             yield window[0][:2], unpacked(window)
         yield None
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for window in windows(batches):
-            ids, _, vectors = unpacked(window)
-            centre = vectors.mean(axis=0)
-            radius = float(np.sqrt(((vectors - centre) ** 2).sum(axis=1).max()))
-            yield [window[0][0]], [ids.tolist()], [vectors.tobytes()], [centre.tobytes()], [radius]
+    def packed(size: int, ids: np.ndarray, vectors: np.ndarray) -> tuple:
+        centre = vectors.mean(axis=0)
+        radius = float(np.sqrt(((vectors - centre) ** 2).sum(axis=1).max()))
+        return [size], [ids.tolist()], [vectors.tobytes()], [centre.tobytes()], [radius]
 
     def pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -171,7 +173,7 @@ def nearest(
                 sizes = part.column(0).to_numpy()
                 for size in np.unique(sizes).tolist():
                     same = part.filter(pa.array(sizes == size))
-                    yield [size], [same.column(1).to_pylist()], [b"".join(same.column(2).to_pylist())], [same.column(3).to_pylist()]
+                    yield [size], [same.column(1).to_pylist()], [same.column(2).flatten().to_numpy().tobytes()], [same.column(3).to_pylist()]
 
     def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -183,29 +185,31 @@ def nearest(
                 yield columns(best(asked[open_], queries[open_], ids, vectors, least[open_], k))
 
     order = ["size", "curve", "key"]
-    placed = cut(
+    placed = (
         map_batches(rows.select("id", "vector", "query"),
                     f"size int, curve int, key bigint, id {id_type}, query boolean, vector binary", place)
         .repartitionByRange(shuffle_partitions(embeddings.sparkSession), *order)
         .sortWithinPartitions(*order)
     )
     pairs = f"query_id {id_type}, vec_id {id_type}, score double"
-    found = cut(map_batches(placed, pairs, look_around).distinct())
+    block = f"block_size int, ids array<{id_type}>, vectors binary, centre binary, radius double"
+    # one pass over the curves: what it finds, and the packed vectors, are all that is stored
+    passed = cut(map_batches(placed, f"{pairs}, {block}", look_around))
+    blocks = passed.where("block_size IS NOT NULL").select("block_size", "ids", "vectors", "centre", "radius")
+    found = cut(passed.where("block_size IS NULL").select("query_id", "vec_id", "score").distinct())
     limits = ranked(found, k).groupBy("query_id").agg(
         F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(float("-inf")).alias("least")
     )
     parts = shuffle_partitions(embeddings.sparkSession)
-    first = placed.where("curve = 0")
-    queries = first.where("query").join(limits, F.col("id") == F.col("query_id"), "left").select(
-        "size", "id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least")
+    queries = rows.where("query").join(limits, F.col("id") == F.col("query_id"), "left").select(
+        F.size("vector").alias("size"), "id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least")
     ).repartition(max(1, limits.count() // WINDOW))
     asked = map_batches(queries, f"size int, asked array<{id_type}>, queries binary, least array<double>", pack_queries)
-    blocks = map_batches(
-        first, f"block_size int, ids array<{id_type}>, vectors binary, centre binary, radius double", pack
-    )
     # both sides are packed: a row stands for up to a thousand vectors, and
-    # packed queries visit every part of the packed windows
-    met = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(
+    # packed queries visit every part of the packed windows.  The copies of the
+    # queries are many times what their table's size suggests, so they are never
+    # broadcast
+    met = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge").join(
         blocks.withColumn("block_part", F.pmod(F.hash("centre"), F.lit(parts))),
         (F.col("size") == F.col("block_size")) & (F.col("part") == F.col("block_part")),
     )

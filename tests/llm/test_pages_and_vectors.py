@@ -1,6 +1,7 @@
 """Main texts of made-up pages, and neighbours against brute force."""
 
 import random
+import re
 
 import numpy as np
 
@@ -110,3 +111,12 @@ def test_constant_headings_stay_in_the_article(spark):
     rows = [(i, "http://h.example/", bare.format(i)) for i in range(6)]
     got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got == {i: f"Title {i} Text {i} Summary End {i}" for i in range(6)}
+
+
+def test_copies_of_queries_are_not_broadcast(spark):
+    vectors = np.random.default_rng(3).normal(size=(200, 8)).tolist()
+    found = nearest(spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<double>"), "vec_id % 20 = 0")
+    assert found.count() == 200
+    found.collect()
+    joins = re.findall(r"\w+Join \[[^\]]*\bpart#", found._jdf.queryExecution().executedPlan().toString())
+    assert joins and not any("Broadcast" in j for j in joins)
