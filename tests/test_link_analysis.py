@@ -5,8 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankweave.plans import crawl_jobs, link_analysis
+from rankweave.session import States
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +130,12 @@ def test_host_rank_flow(spark, folder, latest):
         flow[host(r.src_url), host(r.dst_url)] += ranks[r.src_url] / degree[r.src_url]
     assert {(r.source_host, r.target_host): r.rank_flow for r in rows} == pytest.approx(dict(flow), rel=1e-9)
     assert sum(r.links for r in rows) == len(latest)
+
+
+def test_a_loop_keeps_only_its_last_states(spark):
+    states = States(spark, "numbers")
+    state = states.store(spark.range(5))
+    for _ in range(4):
+        state = states.store(state.select((F.col("id") + 1).alias("id")))
+    assert sorted(r.id for r in state.collect()) == [4, 5, 6, 7, 8]
+    assert len(os.listdir(states.folder.removeprefix("file:"))) == 2
