@@ -6,6 +6,7 @@ import os
 import pytest
 
 from rankweave.operators.ranking import STANDARD
+from rankweave.plans import reach
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import rank_links
 from rankweave.session import ensure_checkpoint_dir
@@ -45,3 +46,8 @@ def test_sure_ranks_take_no_longer_for_more_nodes(spark, links):
     assert few.iterations == many.iterations
     exact = {r.id: r.rank for r in rank_links(links, options=RankOptions(mode=STANDARD, damping=0.5, tolerance=0, max_iter=40)).ranks.collect()}
     assert {r.id: r.rank for r in few.ranks.collect()} == pytest.approx(exact, rel=1e-3)
+
+
+def test_reach_keeps_its_last_states(links, left):
+    assert {r.id[-1]: round(r.reach) for r in reach.reach(links).collect()} == {"0": 0, "1": 1, "2": 5, "3": 5, "4": 5, "5": 5}
+    assert numbers_only(left("reach"))
