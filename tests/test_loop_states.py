@@ -6,7 +6,7 @@ import os
 import pytest
 
 from rankweave.operators.ranking import STANDARD
-from rankweave.plans import reach
+from rankweave.plans import reach, related
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import rank_links
 from rankweave.session import ensure_checkpoint_dir
@@ -51,3 +51,8 @@ def test_sure_ranks_take_no_longer_for_more_nodes(spark, links):
 def test_reach_keeps_its_last_states(links, left):
     assert {r.id[-1]: round(r.reach) for r in reach.reach(links).collect()} == {"0": 0, "1": 1, "2": 5, "3": 5, "4": 5, "5": 5}
     assert numbers_only(left("reach"))
+
+
+def test_related_pages_keep_their_last_lists(links, left):
+    assert related.related(links).where("start = 'http://h.example/5'").count() == 3
+    assert numbers_only(left("related"))
