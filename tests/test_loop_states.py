@@ -6,7 +6,7 @@ import os
 import pytest
 
 from rankweave.operators.ranking import STANDARD
-from rankweave.plans import reach, related
+from rankweave.plans import grouped, reach, related
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import rank_links
 from rankweave.session import ensure_checkpoint_dir
@@ -56,3 +56,8 @@ def test_reach_keeps_its_last_states(links, left):
 def test_related_pages_keep_their_last_lists(links, left):
     assert related.related(links).where("start = 'http://h.example/5'").count() == 3
     assert numbers_only(left("related"))
+
+
+def test_ranks_of_each_crawl_keep_numbers(links, left):
+    assert grouped.rank_links_by_group(links, "crawl").ranks.count() == 6
+    assert numbers_only(left("grouped-ranks"))
