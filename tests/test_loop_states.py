@@ -61,3 +61,8 @@ def test_related_pages_keep_their_last_lists(links, left):
 def test_ranks_of_each_crawl_keep_numbers(links, left):
     assert grouped.rank_links_by_group(links, "crawl").ranks.count() == 6
     assert numbers_only(left("grouped-ranks"))
+
+
+def test_ranks_at_dampings_keep_numbers(links, left):
+    assert grouped.rank_at_dampings(links, (0.5, 0.85)).ranks.count() == 12
+    assert numbers_only(left("grouped-ranks"))
