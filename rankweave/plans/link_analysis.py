@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rankweave.functions.urls import host_of
 from rankweave.plans.crawl_jobs import STANDARD_DEFAULTS, latest_links, link_log
 from rankweave.plans.grouped import StoredGraph, rank_by_seeds, stored_graph
+from rankweave.plans.ranker import decode_state, numbered
 from rankweave.plans.runs import rank_links
-from rankweave.session import cut, scratch_folder
+from rankweave.session import States, cut, scratch_folder
 from rankweave.sources.links import distinct_records, latest_crawl_id
 from rankweave.sources.tables import read_table
 
@@ -58,15 +59,15 @@ def click_depths(spark: SparkSession, tables: str) -> DataFrame:
         depth += 1
 
 
-def received(scores: DataFrame, graph: StoredGraph) -> DataFrame:
+def received(scores: DataFrame, graph: StoredGraph, states: States) -> DataFrame:
     """The sum of ``scores`` (``id, score``) that reaches each node along its
-    links, scaled to a total of 1."""
+    links, scaled to a total of 1.  Sums are stored among the ``states``."""
     sent, on = scores.withColumnRenamed("id", "src"), ["src"]
     if graph.salted:
         split = graph.nodes.where("fanout > 1").select(F.col("id").alias("src"), "fanout")
         salts = F.explode(F.sequence(F.lit(0), F.coalesce("fanout", F.lit(1)) - 1))
         sent, on = sent.join(split, "src", "left").select("src", "score", salts.alias("salt")), ["src", "salt"]
-    sums = cut(
+    sums = states.store(
         graph.edges.join(sent.hint("shuffle_hash"), on)
         .groupBy(F.col("dst").alias("id"))
         .agg(F.sum(F.col("score") * F.col("weight")).alias("score"))
@@ -79,16 +80,18 @@ def hubs_and_authorities(spark: SparkSession, tables: str, rounds: int = 20) ->
     """Scores of the latest crawl's pages after ``rounds`` rounds: ``id,
     authority`` (good hubs link to it) and ``hub`` (it links to good
     authorities)."""
-    links = cut(latest_links(spark, tables).select("src", "dst"))
+    pairs, dictionary = numbered(latest_links(spark, tables).select("src", "dst"))
+    links, states = cut(pairs), States(spark, "hubs")
     forward = stored_graph(links, STANDARD_DEFAULTS)
     backward = stored_graph(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")), STANDARD_DEFAULTS)
     hub = forward.nodes.select("id", F.lit(1 / max(1, forward.nodes.count())).alias("score"))
     authority = hub
     for _ in range(rounds):
-        authority = received(hub, forward)
-        hub = received(authority, backward)
+        authority = received(hub, forward, states)
+        hub = received(authority, backward, states)
     scores = forward.nodes.select("id").join(authority.withColumnRenamed("score", "authority"), "id", "left")
-    return scores.join(hub.withColumnRenamed("score", "hub"), "id", "left").fillna(0.0, ["authority", "hub"])
+    scores = scores.join(hub.withColumnRenamed("score", "hub"), "id", "left").fillna(0.0, ["authority", "hub"])
+    return decode_state(scores, dictionary)
 
 
 def link_lifetimes(spark: SparkSession, tables: str) -> DataFrame:

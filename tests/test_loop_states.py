@@ -6,7 +6,7 @@ import os
 import pytest
 
 from rankweave.operators.ranking import STANDARD
-from rankweave.plans import grouped, reach, related
+from rankweave.plans import grouped, link_analysis, reach, related
 from rankweave.plans.ranker import RankOptions
 from rankweave.plans.runs import rank_links
 from rankweave.session import ensure_checkpoint_dir
@@ -66,3 +66,9 @@ def test_ranks_of_each_crawl_keep_numbers(links, left):
 def test_ranks_at_dampings_keep_numbers(links, left):
     assert grouped.rank_at_dampings(links, (0.5, 0.85)).ranks.count() == 12
     assert numbers_only(left("grouped-ranks"))
+
+
+def test_hubs_keep_their_last_states(spark, links, left, monkeypatch):
+    monkeypatch.setattr(link_analysis, "latest_links", lambda *_: links)
+    assert link_analysis.hubs_and_authorities(spark, "", 3).count() == 6
+    assert numbers_only(left("hubs"))
