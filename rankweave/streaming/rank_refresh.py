@@ -33,7 +33,7 @@ def start_rank_refresh(
 ) -> StreamingQuery:
     """Apply the feed to ``table`` and publish a complete ranking of the
     current graph (links of the table plus ``nodes``) after every batch."""
-    opts = options or RankOptions(mode=STANDARD)
+    opts = options or RankOptions(mode=STANDARD, encode_ids=True)
 
     def rerank(batch_id: int) -> None:
         links = current_link_table(spark, table).select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
