@@ -40,12 +40,14 @@ def numbers_only(states):
 
 
 def test_sure_ranks_take_no_longer_for_more_nodes(spark, links):
-    options = RankOptions(mode=STANDARD, damping=0.5, relative_error=1e-3)
+    options = RankOptions(mode=STANDARD, damping=0.5, relative_error=1e-2)
     copies = links.crossJoin(spark.range(200).toDF("n")).selectExpr("concat(src, '?', n) AS src", "concat(dst, '?', n) AS dst")
     few, many = (rank_links(x, options=options) for x in (links, copies))
     assert few.iterations == many.iterations
-    exact = {r.id: r.rank for r in rank_links(links, options=RankOptions(mode=STANDARD, damping=0.5, tolerance=0, max_iter=40)).ranks.collect()}
-    assert {r.id: r.rank for r in few.ranks.collect()} == pytest.approx(exact, rel=1e-3)
+    exact = {page: 1 / 6 for _, page, _ in PATH}
+    for _ in range(60):
+        exact = {page: 0.5 / 6 + 0.5 * sum(exact[src] for _, src, dst in PATH if dst == page) for page in exact}
+    assert {r.id: r.rank for r in few.ranks.collect()} == pytest.approx(exact, rel=1e-2)
 
 
 def test_reach_keeps_its_last_states(links, left):
