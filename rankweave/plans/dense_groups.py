@@ -7,11 +7,16 @@ every pair give one unit to its two pages, in any division, so that the largest
 sum at a page becomes as small as possible.  No group is denser than that sum,
 whatever the division.  So the search knows how close it is, and ends once the
 group found comes close enough to this limit.
+
+Balancing takes many rounds, so it gets few pages.  Leaving out weakly linked
+pages finds a dense group quickly.  Every page of the densest group has at least
+as many links in it as this one is dense, which rules out most pages.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +30,9 @@ from rankweave.session import cut
 SHARE = 0.9
 #: Rounds of balancing between two looks at the result.
 ROUNDS = 6
+#: For a first dense group, pages with fewer links than this many times the
+#: density are left out.
+WEAK = 1.3
 
 
 def links_inside(pairs: DataFrame) -> DataFrame:
@@ -32,22 +40,29 @@ def links_inside(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("inside_links"))
 
 
-def trimmed(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """``pairs`` without the pages that have fewer links than the density of
-    all, again and again, and the density of the rest.
-
-    Leaving such pages out makes the rest denser, and the densest group has
-    none of them."""
+def thinned(pairs: DataFrame, share: float, least: float = 0.0, to_the_end: bool = False) -> Iterator[tuple[DataFrame, float]]:
+    """``pairs`` and their density, again and again without the pages that have
+    fewer links than ``share`` of the density of all, or than ``least``.  If
+    there are none, this ends, or ``to_the_end`` those with the fewest go."""
     while True:
         inside = cut(links_inside(pairs))
-        pages, ends = inside.agg(F.count(F.lit(1)), F.sum("inside_links")).first()
+        pages, ends, fewest = inside.agg(F.count(F.lit(1)), F.sum("inside_links"), F.min("inside_links")).first()
         density = ends / 2 / pages if pages else 0.0
-        strong = inside.where(F.col("inside_links") >= density).select("id")
-        if strong.count() == pages:
-            return pairs, density
+        yield pairs, density
+        limit = max(share * density, least)
+        if not pages or fewest >= limit and not to_the_end:
+            return
+        strong = inside.where(F.col("inside_links") >= max(limit, fewest + 1 if to_the_end else 0)).select("id")
         pairs = cut(pairs.join(strong.withColumnRenamed("id", "a"), "a", "left_semi").join(strong.withColumnRenamed("id", "b"), "b", "left_semi"))
 
 
+def trimmed(pairs: DataFrame) -> DataFrame:
+    """``pairs`` without the pages that have fewer links than the density of
+    all.  Leaving them out makes the rest denser."""
+    *_, (rest, _) = thinned(pairs, 1.0)
+    return rest
+
+
 def densest_start(pairs: DataFrame, loads: DataFrame) -> tuple[DataFrame, float]:
     """The densest of all groups that hold the pages with the largest
     ``loads(id, load)``, as pairs, and its density."""
@@ -71,13 +86,14 @@ def densest_group(links: DataFrame, share: float = SHARE) -> DataFrame:
     pairs = graph and cut(graph.edges.where("src < dst").select(F.col("src").alias("a"), F.col("dst").alias("b")))
     if graph is None or pairs.isEmpty():
         return links.sparkSession.createDataFrame([], "id string, inside_links bigint")
-    best, density = trimmed(pairs)
-    degree = links_inside(best)
+    best, density = max(thinned(pairs, WEAK, to_the_end=True), key=lambda found: found[1])
+    *_, (pairs, _) = thinned(pairs, 0.0, density)
+    degree = links_inside(pairs)
     degrees = F.col("a_links") + F.col("b_links")
     # a_gets: what page a gets of the pair's unit; aim: that, with the momentum of earlier rounds
     first = F.when(F.col("a_links") < F.col("b_links"), 1.0).when(F.col("a_links") > F.col("b_links"), 0.0).otherwise(0.5)
     divided = cut(
-        best.join(degree.toDF("a", "a_links"), "a").join(degree.toDF("b", "b_links"), "b")
+        pairs.join(degree.toDF("a", "a_links"), "a").join(degree.toDF("b", "b_links"), "b")
         .select("a", "b", (1 / degrees).alias("step"), first.alias("a_gets"), first.alias("aim"))
     )
     pace, limit, rounds = 1.0, math.inf, 0
@@ -92,7 +108,7 @@ def densest_group(links: DataFrame, share: float = SHARE) -> DataFrame:
             if found > density:
                 best, density = group, found
         if density >= share * limit:
-            return named(graph, links_inside(trimmed(best)[0]))
+            return named(graph, links_inside(trimmed(best)))
         rounds, next_pace = rounds + 1, (1 + math.sqrt(1 + 4 * pace**2)) / 2
 
         def within(value):

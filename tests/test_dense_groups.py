@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 
+from rankweave.plans import dense_groups
 from rankweave.plans.crawl_jobs import latest_links
 from rankweave.plans.dense_groups import densest_group
 
@@ -47,3 +48,14 @@ def test_planted_farm(spark):
 
 def test_latest_crawl(spark, data_root):
     assert check(latest_links(spark, os.path.join(data_root, "sf0.001")))[1] >= 2.7 * 0.9
+
+
+def test_sparse_pages_are_not_balanced(spark, monkeypatch):
+    """A ring is as dense as most of the web, but can't hold the
+    densest group once a made-up farm of eight pages is found."""
+    pairs = [(f"p{i}", f"p{(i + 1) % 300}") for i in range(300)] + list(combinations("abcdefgh", 2)) + [("p0", "a")]
+    seen, real = [], dense_groups.densest_start
+    monkeypatch.setattr(dense_groups, "densest_start", lambda pairs, loads: seen.append(loads.count()) or real(pairs, loads))
+    group, found, _ = check(spark.createDataFrame(pairs, "src string, dst string"), 0.999)
+    assert set(group) == set("abcdefgh") and found == 3.5
+    assert max(seen, default=0) <= 8
