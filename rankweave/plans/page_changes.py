@@ -26,8 +26,10 @@ def titles_when_linked(spark: SparkSession, tables: str) -> DataFrame:
     links = distinct_records(log.select("link_id", F.col("dst_url").alias("url"), F.col("found_at").alias("changed_at")))
     changes = read_table(spark, tables, "page_changes").dropDuplicates(["change_id"])
     found = latest_event(links, changes.select("url", "changed_at", "change_id"), "url", "changed_at", "change_id")
-    return found.select("link_id", "change_id").join(
-        changes.select("change_id", "op", "title", "changed_at"), "change_id", "left"
+    # links without a change would all go to one task if they had nothing else to join by
+    spread = F.xxhash64(F.coalesce("change_id", "link_id")).alias("spread")
+    return found.select("link_id", "change_id", spread).join(
+        changes.select("change_id", "op", "title", "changed_at", F.xxhash64("change_id").alias("spread")), ["change_id", "spread"], "left"
     ).select("link_id", "op", "title", "changed_at")
 
 

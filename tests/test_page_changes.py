@@ -2,10 +2,11 @@
 
 import os
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankweave.operators.sequences import latest_event
 from rankweave.plans.change_jobs import current_links
@@ -30,6 +31,28 @@ def test_titles_when_linked(spark, data_root, folder):
     assert {r.link_id: tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_links_without_a_change_are_spread(spark, scratch):
+    """Where nothing is broadcast or dealt anew, no task gets most of the links."""
+    tables = scratch("tables")
+    spark.range(4000).selectExpr("id AS link_id", "concat('p', id) AS dst_url", "timestamp_seconds(id) AS found_at").write.parquet(
+        f"{tables}/web_links.parquet"
+    )
+    spark.sql("SELECT 1L AS change_id, 'p7' AS url, timestamp_seconds(0) AS changed_at, 'add' AS op, 'seven' AS title").write.parquet(
+        f"{tables}/page_changes.parquet"
+    )
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        got = titles_when_linked(spark, tables).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [(r.link_id, r.title) for r in got if r.op] == [(7, "seven")] and len(got) == 4000
+    assert max(Counter(r.task for r in got).values()) < 1000
+
+
 def test_latest_event_across_slices(spark):
     """One hot key, cut into many slices, with gaps and equal times."""
     events = [("hot", t, t * 10 + k) for t in range(0, 400, 40) for k in range(2)] + [("b", 5, 1), (None, 1, 2)]
