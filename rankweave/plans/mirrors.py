@@ -24,20 +24,28 @@ from rankweave.session import cut
 ROUNDS = 48
 #: Linkers in common, in number and as a share of all linkers of both.
 SHARED, SIMILARITY = 2, 0.3
+#: Linkers of a page that one task can put in order.
+MANY = 10_000
 
 
 def candidates(linkers: DataFrame, rounds: int) -> DataFrame:
     """``one, other, n_one, n_other``: pages of ``linkers(page, n, src)`` that
     agree in at least one round.  ``n`` is a page's number of linkers."""
     place = F.xxhash64("src", "round")
-    drawn = linkers.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds)))).groupBy("page", "n", "round").agg(
-        F.min(F.when(place % 2 == 0, place)).alias("first"), F.min(F.when(place % 2 != 0, place)).alias("second")
-    )
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds)))).groupBy("page", "n", "round").agg(
+            F.min(F.when(place % 2 == 0, place)).alias("first"), F.min(F.when(place % 2 != 0, place)).alias("second")
+        )
+
+    # linkers that are together before the rounds need not move once for each round
+    together = linkers.where(F.col("n") <= MANY).repartition("page")
+    drawn = firsts(together).union(firsts(linkers.where(F.col("n") > MANY)))
     # a missing half agrees with nothing
-    drawn = cut(drawn.where("first IS NOT NULL AND second IS NOT NULL"))
-    sides = [drawn.select("round", "first", "second", F.col("page").alias(p), F.col("n").alias(f"n_{p}")) for p in ("one", "other")]
+    drawn = cut(drawn.where("first IS NOT NULL AND second IS NOT NULL").select(F.xxhash64("round", "first", "second").alias("draw"), "page", "n"))
+    sides = [drawn.select("draw", F.col("page").alias(p), F.col("n").alias(f"n_{p}")) for p in ("one", "other")]
     alike = F.least("n_one", "n_other") >= SIMILARITY * F.greatest("n_one", "n_other")
-    return sides[0].join(sides[1], ["round", "first", "second"]).where((F.col("one") < F.col("other")) & alike).select(
+    return sides[0].join(sides[1], "draw").where((F.col("one") < F.col("other")) & alike).select(
         "one", "other", "n_one", "n_other"
     ).distinct()
 
@@ -55,8 +63,9 @@ def same_linkers(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     ).where(F.col("n") >= SHARED).select("page", "n", F.concat_ws(" ", "n", "x", "y").alias("linkers")))
     groups = cut(sets.groupBy("linkers").agg(F.min("page").alias("stands_for"), F.count(F.lit(1)).alias("pages")))
     members = cut(join_groups(sets, groups, "linkers", "pages").select("page", "n", "stands_for", "pages"))
-    chosen = members.where("page = stands_for").select("page", "n")
-    linkers = cut(pairs.withColumnRenamed("dst", "page").join(chosen, "page").select("page", "n", "src"))
+    # every page has a row for each round, so these carry numbers for pages
+    chosen = cut(members.where("page = stands_for").select("page", "n", F.monotonically_increasing_id().alias("number")))
+    linkers = cut(pairs.withColumnRenamed("dst", "page").join(chosen, "page").select(F.col("number").alias("page"), "n", "src"))
     near = cut(candidates(linkers, rounds))
     common = near.join(linkers.select(F.col("page").alias("one"), "src"), "one").join(
         linkers.select(F.col("page").alias("other"), "src"), ["other", "src"]
@@ -65,6 +74,10 @@ def same_linkers(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     matches = common.select("one", "other", "shared", similarity.alias("similarity")).where(
         (F.col("shared") >= SHARED) & (F.col("similarity") >= SIMILARITY)
     )
+    for column in ("one", "other"):
+        names = chosen.select(F.col("number").alias(column), F.col("page").alias("name"))
+        matches = matches.join(names, column).withColumn(column, F.col("name")).drop("name")
+    matches = matches.select("one", "other", "shared", "similarity")
     same = members.where("page = stands_for AND pages > 1").select("page", F.col("page").alias("other"), "n", F.lit(1.0))
     named = matches.union(same)
     for column, page in (("one", "a"), ("other", "b")):

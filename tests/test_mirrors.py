@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+from rankweave.plans import mirrors
 from rankweave.plans.mirrors import pages_with_same_linkers, same_linkers
 
 
@@ -50,3 +51,15 @@ def test_all_crawls(spark, data_root):
     tables = f"{data_root}/sf0.001"
     links = [tuple(r) for r in spark.read.parquet(f"{tables}/web_links.parquet").select("src_url", "dst_url").collect()]
     check(pages_with_same_linkers(spark, tables).collect(), links)
+
+
+def test_rounds_carry_numbers(spark, monkeypatch):
+    """Names of pages do not move with every round, with and without pages of
+    many linkers."""
+    links = [(f"s{i % 40}", page) for i in range(40) for page in ("a", "b") if page == "a" or i < 36] + [("s1", "c"), ("s2", "c"), ("s2", "d")]
+    seen, real = [], mirrors.candidates
+    monkeypatch.setattr(mirrors, "candidates", lambda linkers, rounds: seen.append(dict(linkers.dtypes)["page"]) or real(linkers, rounds))
+    for many in (mirrors.MANY, 5):
+        monkeypatch.setattr(mirrors, "MANY", many)
+        assert check(same_linkers(spark.createDataFrame(links, "src string, dst string")).collect(), links) == {("a", "b"): (36, 0.9)}
+    assert seen == ["bigint"] * 2
