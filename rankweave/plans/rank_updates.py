@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from rankweave.operators.changes import apply_link_changes
 from rankweave.operators.ranking import STANDARD
 from rankweave.plans.change_jobs import export_nodes, export_pairs
-from rankweave.plans.ranker import PreparedGraph, RankOptions, prepare_links
-from rankweave.session import cut, finished_writes, new_version, scratch_folder
+from rankweave.plans.grouped import StoredGraph
+from rankweave.plans.link_steps import along
+from rankweave.plans.ranker import RankOptions, decode_state, encode_ends, encode_state, fanout_of, node_dictionary, stored_links
+from rankweave.session import States, cut, finished_writes, new_version, partitions_for, scratch_folder, shuffle_partitions
 from rankweave.sources.adjacency import parse_adjacency
 from rankweave.sources.tables import export_lines, read_table
 
@@ -43,33 +45,42 @@ def passed_on(links: DataFrame, weights: DataFrame, damping: float) -> DataFrame
     return links.join(share, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("amount"))
 
 
-def settled(graph: PreparedGraph, moving: DataFrame, limit: float, opts: RankOptions) -> DataFrame:
+def sharing_graph(pairs: DataFrame, ids: DataFrame, damping: float, opts: RankOptions) -> tuple[StoredGraph, DataFrame]:
+    """``pairs(src, dst)`` stored with numbers for ids, and the numbers of all
+    ``ids`` as ``id, vid``.  A link's ``weight`` is the part of its source's
+    residual that goes along it."""
+    dictionary = node_dictionary(ids)
+    ends = cut(encode_ends(pairs, dictionary, []))
+    degrees = ends.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    nodes = cut(degrees.withColumn("fanout", fanout_of(F.col("out_degree"), opts.fanout_chunk)))
+    sizes = nodes.agg(F.sum("out_degree").alias("pairs"), F.count_if(F.col("fanout") > 1).alias("hot")).first()
+    partitions = partitions_for(sizes["pairs"] or 0, opts.links_per_partition, shuffle_partitions(pairs.sparkSession))
+    parts = nodes.select(F.col("id").alias("src"), (F.lit(damping) / F.col("out_degree")).alias("weight"))
+    edges = stored_links(ends.join(parts, "src"), nodes, sizes["hot"], opts, partitions)
+    return StoredGraph(nodes, edges, sizes["hot"] > 0), dictionary
+
+
+def settled(graph: StoredGraph, moving: DataFrame, limit: float, opts: RankOptions) -> DataFrame:
     """``id, weight, residual`` to add for every node that ``moving`` (the same
     columns) reaches, once no residual exceeds ``limit``.
 
     Only nodes above the limit send.  The links stay in place; what is sent
-    goes to them, by broadcast where few nodes send."""
-    keys = ["src", "salt"] if graph.salted else ["src"]
+    goes to them, by broadcast where few nodes send.  What arrives is added up
+    together with what the nodes had, in one shuffle."""
     large = F.abs("residual") > limit
+    states = States(moving.sparkSession, "moving")
     while True:
         seen = Observation(f"moving_{uuid.uuid4().hex[:8]}")
-        moving = cut(moving.observe(seen, F.count(F.when(large, 1)).alias("large")))
+        moving = states.store(moving.observe(seen, F.count_if(large).alias("large")))
         senders = seen.get["large"]
         if not senders:
             return moving
-        sent = moving.where(large).select("id", "residual")
-        few = senders <= opts.broadcast_rows
-        shares = graph.state.where("out_degree > 0").join(F.broadcast(sent) if few else sent, "id").select(
-            F.col("id").alias("src"), (F.col("residual") * opts.damping / F.col("out_degree")).alias("share"),
-            *([F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt")] if graph.salted else []),
-        )
-        received = graph.edges.join(F.broadcast(shares) if few else shares.hint("shuffle_hash"), keys).groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.sum("share").alias("residual"))
+        sent = moving.where(large).select("id", F.col("residual").alias("sent"))
+        sent = F.broadcast(sent) if senders <= opts.broadcast_rows else sent.hint("shuffle_hash")
+        received = along(graph, sent).select(F.col("dst").alias("id"), F.lit(0.0), F.col("sent") * F.col("weight"))
         taken = F.when(large, F.col("residual")).otherwise(0.0)
-        moving = moving.select("id", (F.col("weight") + taken).alias("weight"), (F.col("residual") - taken).alias("residual")).union(
-            received.select("id", F.lit(0.0), "residual")
-        ).groupBy("id").agg(F.sum("weight").alias("weight"), F.sum("residual").alias("residual"))
+        kept = moving.select("id", (F.col("weight") + taken).alias("weight"), (F.col("residual") - taken).alias("residual"))
+        moving = kept.union(received).groupBy("id").agg(F.sum("weight").alias("weight"), F.sum("residual").alias("residual"))
 
 
 def update_ranking(
@@ -105,13 +116,12 @@ def update_ranking(
             "id"
         ).agg(F.sum("weight").alias("weight"), F.sum("residual").alias("residual"))
     start = cut(start)
-    graph = prepare_links(pairs.withColumn("weight", F.lit(1).cast("bigint")), ids, opts)
-    if graph is not None:
-        large = F.abs("residual") > limit
-        moved = settled(graph, start.where(large).withColumn("weight", F.lit(0.0)), limit, opts)
-        start = start.withColumn("residual", F.when(large, 0.0).otherwise(F.col("residual"))).union(moved).groupBy("id").agg(
-            F.sum("weight").alias("weight"), F.sum("residual").alias("residual")
-        )
+    graph, dictionary = sharing_graph(pairs, ids, damping, opts)
+    large = F.abs("residual") > limit
+    moved = settled(graph, encode_state(start.where(large).withColumn("weight", F.lit(0.0)), dictionary), limit, opts)
+    start = start.withColumn("residual", F.when(large, 0.0).otherwise(F.col("residual"))).union(decode_state(moved, dictionary)).groupBy(
+        "id"
+    ).agg(F.sum("weight").alias("weight"), F.sum("residual").alias("residual"))
     version = new_version()
     pairs.write.parquet(f"{folder}/links/{version}")
     start.write.parquet(f"{folder}/weights/{version}")

@@ -49,3 +49,16 @@ def test_without_links(spark, scratch):
     none = spark.createDataFrame([], "src string, dst string")
     assert {tuple(r) for r in update_ranking(scratch("published"), none, nodes).collect()} == {("a", 0.5), ("b", 0.5)}
     assert update_ranking(scratch("published"), none, nodes.where("false")).count() == 0
+
+
+def test_numbers_move_instead_of_addresses(spark, scratch, monkeypatch):
+    """Addresses are long; what nodes send each other in every round is not."""
+    types = []
+    real = rank_updates.settled
+    monkeypatch.setattr(rank_updates, "settled", lambda graph, moving, *rest: types.extend(
+        (moving.schema["id"].dataType.typeName(), graph.edges.schema["dst"].dataType.typeName())) or real(graph, moving, *rest))
+    links = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("lone",)], "id string")
+    got = {r.id: r.rank for r in update_ranking(scratch("published"), links, nodes).collect()}
+    assert got == pytest.approx(exact({("a", "b"), ("b", "a"), ("c", "a")}, set(got)), rel=1e-3) and len(got) == 4
+    assert types == ["long", "long"]
