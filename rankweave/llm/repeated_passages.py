@@ -44,7 +44,9 @@ def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
     size, rolled = 1, words
     while size < width:
         step = min(size, width - size)
-        rolled = rolled[:-step] * np.uint64(0x9E3779B97F4A7C15) + (rolled[step:] ^ np.uint64(size))
+        joined = rolled[:-step] * np.uint64(0x9E3779B97F4A7C15)
+        joined += rolled[step:] ^ np.uint64(size)
+        rolled = joined
         rolled ^= rolled >> np.uint64(32)
         rolled *= np.uint64(0xD6E8FEB86659FD93)
         rolled ^= rolled >> np.uint64(29)
@@ -53,7 +55,8 @@ def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 class Batch:
-    """The words of several documents as hashes, one after the other."""
+    """The words of several documents as hashes, one after the other.  There
+    are far fewer than 2**31, so places take four bytes."""
 
     def __init__(self, texts: list[bytes]) -> None:
         digest = xxhash.xxh3_64_digest
@@ -65,15 +68,20 @@ class Batch:
         self.sizes = np.array(sizes, np.int64)
         self.words = np.frombuffer(b"".join(found), np.uint64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.place = np.arange(len(self.words)) - np.repeat(self.starts, self.sizes)
-        self.room = np.repeat(self.sizes, self.sizes) - self.place
+        self.place = np.arange(len(self.words), dtype=np.int32)
+        self.place -= np.repeat(self.starts.astype(np.int32), self.sizes)
+        self.room = np.repeat(self.sizes.astype(np.int32), self.sizes)
+        self.room -= self.place
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the windows that lie in one document, and their hashes."""
+        """Places of the windows that lie in one document, and their hashes,
+        whose two lowest bits are left free for marks."""
         if len(self.words) < width:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         at = np.flatnonzero(self.room >= width)
-        return at, rolling_hashes(self.words, width)[at]
+        hashes = rolling_hashes(self.words, width)[at]
+        hashes &= ~np.uint64(3)
+        return at, hashes
 
 
 def task_of(hashes: np.ndarray, tasks: int) -> np.ndarray:
@@ -93,18 +101,19 @@ def packed(hashes: np.ndarray, marked: np.ndarray, tasks: int, short: bool) -> I
     bits tell whether the hash is marked and whether it occurs repeatedly."""
     if not len(hashes):
         return
-    order = np.argsort(hashes)
-    hashes, marked = hashes[order], marked[order]
-    first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-    flags = np.logical_or.reduceat(marked, first).astype(np.uint64)
+    # marks are sorted along with the hashes, in place, which spares an index
+    hashes = hashes | marked.astype(np.uint64)
+    hashes.sort()
+    first = np.flatnonzero(np.concatenate(([True], (hashes[1:] ^ hashes[:-1]) > 3)))
+    flags = np.bitwise_or.reduceat(hashes, first) & np.uint64(1)
     flags |= (np.diff(np.append(first, len(hashes))) > 1).astype(np.uint64) << np.uint64(1)
-    hashes = hashes[first]
-    task = task_of(hashes, tasks)
+    hashes = hashes[first] & ~np.uint64(3)
+    del first
+    task = task_of(hashes, tasks).astype(np.uint32)
+    entries = (hashes >> np.uint64(34) << np.uint64(2) | flags).astype(np.uint32) if short else hashes | flags
+    del hashes, flags
     order = np.argsort(task, kind="stable")
-    if short:
-        entries = ((hashes >> np.uint64(34) << np.uint64(2)) | flags)[order].astype(np.uint32)
-    else:
-        entries = (hashes & ~np.uint64(3) | flags)[order]
+    entries = entries[order]
     bounds = np.searchsorted(task[order], np.arange(tasks + 1))
     for k in np.flatnonzero(np.diff(bounds)).tolist():
         yield k, entries[bounds[k] : bounds[k + 1]].tobytes()
@@ -198,7 +207,9 @@ def without_repeats(
     def probe(rows: pa.Table) -> pa.Table:
         batch = Batch(column_bytes(rows, "text"))
         at, hashes = batch.windows(block)
-        return sent(rows.column("batch")[0].as_py(), hashes, batch.place[at] % block == 0, True)
+        marked = batch.place[at] % block == 0
+        del batch, at
+        return sent(rows.column("batch")[0].as_py(), hashes, marked, True)
 
     def candidates(batch: Batch, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Full windows that contain an anchor in their first half."""
@@ -244,13 +255,14 @@ def without_repeats(
             "n_removed": pa.array(removed, pa.int64()),
         })
 
-    def together(answers: DataFrame, function: Callable, schema: str) -> DataFrame:
+    def together(texts: DataFrame, answers: DataFrame, function: Callable, schema: str) -> DataFrame:
         return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(function, schema)
 
-    anchors = known_elsewhere(texts.groupBy("batch").applyInArrow(probe, entry), True)
-    repeats = cut(known_elsewhere(together(anchors, extend, entry), False))
+    alone = texts.select("batch", "text")
+    anchors = known_elsewhere(alone.groupBy("batch").applyInArrow(probe, entry), True)
+    repeats = cut(known_elsewhere(together(alone, anchors, extend, entry), False))
     types = f"doc_id {type_of(docs, id_column)}, others {type_of(texts, 'others')}"
-    return together(repeats, remove, f"{types}, kept_text string, n_words bigint, n_removed bigint")
+    return together(texts, repeats, remove, f"{types}, kept_text string, n_words bigint, n_removed bigint")
 
 
 def column_bytes(rows: pa.Table, name: str) -> list[bytes]:

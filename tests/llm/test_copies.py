@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -148,3 +149,15 @@ def test_batches_are_bounded_by_bytes(spark, monkeypatch):
         F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")
     ).collect()
     assert all((b.bytes or 0) <= 1 << 16 or b.rows == 1 for b in batches) and sum(b.rows for b in batches) == len(rows)
+
+
+def test_memory_of_a_batch():
+    """Looking for repeats takes little memory beside the words' own hashes."""
+    texts = [b" ".join(b"%d" % (i * 1000 + k) for k in range(1000)) for i in range(200)]
+    tracemalloc.start()
+    batch = repeated_passages.Batch(texts)
+    at, hashes = batch.windows(18)
+    sent = list(repeated_passages.packed(hashes, batch.place[at] % 18 == 0, 8, True))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sent and most < 85 * len(batch.words)
